@@ -1,0 +1,52 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    cols = rel.columns
+    return cols, rel.fetchall()
+
+
+def _norm(v, places: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, places)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), places)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
+    return v
+
+
+def normalise(rows, places: int = 6) -> list[tuple]:
+    out = [tuple(_norm(v, places) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same(spark_df, data_dir: str, sql: str, places: int = 6) -> None:
+    got_cols = spark_df.columns
+    want_cols, want = duckdb_rows(data_dir, sql)
+    assert got_cols == list(want_cols), (got_cols, want_cols)
+    got = normalise([tuple(r) for r in spark_df.collect()], places)
+    want = normalise(want, places)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert g == w, (g, w)
