@@ -71,3 +71,119 @@ def customer_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.mart_input_coverage(bank_tables(spark, data_dir))
+
+
+# --- load checks ----------------------------------------------------------
+
+def _base(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from churnlens.sources.tables import read_base_tables
+    return read_base_tables(spark, data_dir)
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or repeated key values of each base table."""
+    from churnlens.plans import validation
+    return validation.duplicate_keys(_base(spark, data_dir))
+
+
+def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of every required column of the base tables."""
+    from churnlens.plans import validation
+    return validation.null_violations(_base(spark, data_dir))
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose reference names no parent row."""
+    from churnlens.plans import validation
+    return validation.orphan_rows(_base(spark, data_dir))
+
+
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per base table and rule: the basis for accepting a load."""
+    from churnlens.plans import validation
+    return validation.validation_report(_base(spark, data_dir))
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import validation
+    return validation.row_counts(_base(spark, data_dir))
+
+
+def sample_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import validation
+    return validation.sample_customer_ids(read_table(spark, data_dir, "customers"))
+
+
+# --- score table and its reports -----------------------------------------
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import scores
+    return scores.current_scores(read_table(spark, data_dir, "score_log"))
+
+
+def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed score table: per customer, its latest write."""
+    return _current(spark, data_dir)
+
+
+def recent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import scores
+    return scores.recent_scores(_current(spark, data_dir))
+
+
+def score_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import scores
+    return scores.score_merge_history(read_table(spark, data_dir, "score_log"))
+
+
+def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import scores
+    return scores.score_changes(read_table(spark, data_dir, "score_log"))
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import scores
+    return scores.score_drift(read_table(spark, data_dir, "score_log"))
+
+
+def segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import monitoring
+    return monitoring.segment_risk(_current(spark, data_dir), read_table(spark, data_dir, "customers"))
+
+
+def outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import monitoring
+    return monitoring.outreach_list(_current(spark, data_dir), read_table(spark, data_dir, "customers"))
+
+
+def threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import monitoring
+    return monitoring.threshold_impact(_current(spark, data_dir))
+
+
+def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import monitoring
+    return monitoring.score_audit(_current(spark, data_dir), read_table(spark, data_dir, "model_runs"))
+
+
+def run_score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import monitoring
+    return monitoring.run_score_coverage(_current(spark, data_dir), read_table(spark, data_dir, "model_runs"))
+
+
+def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import monitoring
+    return monitoring.score_percentiles(_current(spark, data_dir), read_table(spark, data_dir, "customers"))
+
+
+# --- run registry ---------------------------------------------------------
+
+def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's latest run, the one whose model scoring loads."""
+    from churnlens.plans import runs
+    return runs.latest_runs(read_table(spark, data_dir, "model_runs"))
+
+
+def experiment_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import runs
+    return runs.experiment_run_history(read_table(spark, data_dir, "model_runs"))
