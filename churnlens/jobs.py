@@ -9,6 +9,7 @@ from it, builds a lazy DataFrame plan and returns the result; jobs that write
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.plans import features as feat
 from churnlens.sources.tables import read_table
@@ -187,3 +188,57 @@ def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnlens.plans import runs
     return runs.experiment_run_history(read_table(spark, data_dir, "model_runs"))
+
+
+# --- evaluation of stored scores ------------------------------------------
+
+def _scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current scores joined to the mart label on customer_id."""
+    from churnlens.plans import scores
+    mart = feat.build_feature_mart(bank_tables(spark, data_dir))
+    cur = scores.current_scores(read_table(spark, data_dir, "score_log"))
+    return cur.join(mart.select("customer_id", "churn_30d"), "customer_id").select("churn_proba", "churn_30d")
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.operators import metrics
+    return metrics.roc_auc(_scored_pairs(spark, data_dir))
+
+
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.operators import metrics
+    return metrics.average_precision(_scored_pairs(spark, data_dir))
+
+
+def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.operators import metrics
+    return metrics.precision_recall_f1(_scored_pairs(spark, data_dir), 0.5)
+
+
+# --- sampling ---------------------------------------------------------------
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows split 80/20 into train and test, stratified by label, seed 42."""
+    from churnlens.operators import sampling
+    from churnlens.session import cut_lineage
+    mart = cut_lineage(feat.build_feature_mart(bank_tables(spark, data_dir)).select("customer_id", "churn_30d"))
+    return sampling.stratified_split(mart, "churn_30d", "customer_id", test_fraction=0.2, seed=42)
+
+
+def exact_fraction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly 1% of transaction rows, each physical row a separate item."""
+    from churnlens.operators import sampling
+    txns = read_table(spark, data_dir, "txns")
+    items = txns.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return sampling.exact_fraction_sample(items, 0.01, ["_file", "_row"], seed=42)
+
+
+def weighted_key_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many account ids as there are accounts, drawn with replacement in
+    proportion to each account's transaction rows."""
+    from churnlens.operators import sampling
+    accounts = read_table(spark, data_dir, "accounts")
+    txns = read_table(spark, data_dir, "txns")
+    per_account = txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("weight"))
+    weights = per_account.join(accounts.select("account_id").distinct(), "account_id")
+    return sampling.weighted_key_draw(spark, weights, "account_id", "weight", accounts.count(), seed=42)

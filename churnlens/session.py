@@ -64,3 +64,15 @@ def stable_folder(spark: SparkSession, *parts: str) -> str:
     """A named folder under the checkpoint root that outlives one job run."""
     safe = [p.strip("/").replace(os.sep, "_") for p in parts]
     return "/".join([checkpoint_root(spark), "churnlens", *safe])
+
+
+def cut_lineage(df):
+    """Materialise ``df`` under the checkpoint root and cut its lineage.
+
+    Used before an operator makes several passes over an expensive input; a
+    lost executor then re-reads the files instead of recomputing the plan.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/churnlens/rdd-checkpoints")
+    return df.checkpoint(eager=True)
