@@ -242,3 +242,136 @@ def weighted_key_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     per_account = txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("weight"))
     weights = per_account.join(accounts.select("account_id").distinct(), "account_id")
     return sampling.weighted_key_draw(spark, weights, "account_id", "weight", accounts.count(), seed=42)
+
+
+# --- model: encoding, fit, training and the run registry -------------------
+
+DEFAULT_EXPERIMENT = "churn_logreg"
+
+
+def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.build_feature_mart(bank_tables(spark, data_dir))
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """customer_id and the model input vector (one-hot segment, city; ten numerics)."""
+    from churnlens.plans import training
+    return training.encode_features(_mart(spark, data_dir))
+
+
+def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the penalised logistic regression fitted on all mart rows."""
+    from churnlens.plans import training
+    from churnlens.session import cut_lineage
+    mart = cut_lineage(_mart(spark, data_dir))
+    _, encoder, fit = training.fit_churn_model(mart)
+    return training.coefficient_table(spark, encoder, fit)
+
+
+def apply_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mart row scored with the model fitted on all mart rows, decision at 0.5."""
+    from churnlens.plans import training
+    from churnlens.session import cut_lineage
+    mart = cut_lineage(_mart(spark, data_dir))
+    model, _, _ = training.fit_churn_model(mart)
+    return training.apply_model(model, mart, 0.5)
+
+
+def model_registry(spark: SparkSession, data_dir: str):
+    """The run registry kept for a data folder under the checkpoint root."""
+    import hashlib
+    import os
+
+    from churnlens.session import stable_folder
+    from churnlens.sources.model_registry import ModelRegistry
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    return ModelRegistry(spark, stable_folder(spark, "registry", digest))
+
+
+def train_churn_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Train, evaluate on a stratified holdout, save the model and record the run."""
+    from churnlens.plans import training
+    return training.train_churn_model(spark, _mart(spark, data_dir), model_registry(spark, data_dir), experiment)
+
+
+def serving_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT):
+    """The latest model of the experiment; trains one first when none exists."""
+    from churnlens.sources.model_registry import load_model
+    registry = model_registry(spark, data_dir)
+    run = registry.latest(experiment)
+    if run is None or run["model_path"] is None:
+        train_churn_model(spark, data_dir, experiment)
+        run = registry.latest(experiment)
+    return load_model(run)
+
+
+def reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each experiment of the registered runs, (re)load its latest model,
+    starting with none loaded; a failed load keeps the model in use."""
+    from churnlens.sources.model_registry import reload_model as reload
+    runs = read_table(spark, data_dir, "model_runs")
+    experiments = sorted(r[0] for r in runs.select("experiment").distinct().collect())
+    rows = [reload(runs, e, None, base=data_dir)[1] for e in experiments]
+    return spark.createDataFrame(
+        [(r["experiment"], r["loaded_run_id"], r["model_path"], r["reloaded"], r["error"]) for r in rows],
+        "experiment string, loaded_run_id string, model_path string, reloaded boolean, error string")
+
+
+# --- scoring ----------------------------------------------------------------
+
+def score_customer(spark: SparkSession, data_dir: str, customer_id: str, threshold: float | None = None) -> DataFrame:
+    """Score one customer with the latest model."""
+    from churnlens.plans import serving
+    return serving.score_customer(serving_model(spark, data_dir), _mart(spark, data_dir), customer_id, threshold)
+
+
+def score_batch(spark: SparkSession, data_dir: str, customer_ids, threshold: float | None = None):
+    """Score a list of customers with the latest model; returns a BatchResult
+    (results and the unmatched ids in request order)."""
+    from churnlens.plans import serving
+    return serving.score_batch(serving_model(spark, data_dir), _mart(spark, data_dir), customer_ids, threshold)
+
+
+def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mart customer scored with the latest model at the default threshold."""
+    return score_batch(spark, data_dir, None).results
+
+
+def score_writeback(spark: SparkSession, data_dir: str, customer_ids, threshold: float | None = None,
+                    store_root: str | None = None):
+    """Score the ids and upsert them into a score table that starts from the
+    folder's score log; returns (table after the write, status)."""
+    from churnlens.plans import serving
+    from churnlens.session import new_job_folder
+    from churnlens.sources.score_store import ScoreStore
+    from churnlens.sources.tables import table_path
+    tables = bank_tables(spark, data_dir)
+    model = serving_model(spark, data_dir)
+    window = feat.trailing_window(tables.txns)
+    mart = feat.build_feature_mart(tables, window)
+    store = ScoreStore(spark, store_root or new_job_folder(spark, "scores"), [table_path(data_dir, "score_log")])
+    return serving.score_writeback(model, mart, customer_ids, store, window.as_of, threshold)
+
+
+def rescore_all_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly refresh: rebuild the mart, score every customer at 0.5 and
+    upsert all scores in one write; returns the score table after it."""
+    table, _ = score_writeback(spark, data_dir, None, 0.5)
+    return table
+
+
+# --- scoring requests as data ---------------------------------------------
+
+def request_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import requests
+    return requests.request_feature_rows(read_table(spark, data_dir, "score_requests"), _mart(spark, data_dir))
+
+
+def missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import requests
+    return requests.missing_ids(read_table(spark, data_dir, "score_requests"), _mart(spark, data_dir))
+
+
+def invalid_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans import requests
+    return requests.invalid_score_requests(read_table(spark, data_dir, "score_requests"))
