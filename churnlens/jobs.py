@@ -375,3 +375,37 @@ def missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnlens.plans import requests
     return requests.invalid_score_requests(read_table(spark, data_dir, "score_requests"))
+
+
+# --- loading and exchange ---------------------------------------------------
+
+def _load(spark: SparkSession, data_dir: str, replace: bool, warehouse_root: str | None) -> DataFrame:
+    from churnlens.session import new_job_folder
+    from churnlens.sources import warehouse as wh
+    root = warehouse_root or new_job_folder(spark, "warehouse")
+    try:
+        load = wh.refresh_base_tables if replace else wh.load_base_tables
+        return load(spark, data_dir, root)
+    except wh.LoadRejected as rejected:
+        return rejected.report
+
+
+def load_base_tables(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Append the folder's five base tables to a warehouse, all or nothing;
+    returns rows read, violations and whether the load was published."""
+    return _load(spark, data_dir, False, warehouse_root)
+
+
+def refresh_base_tables(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Replace a warehouse's base tables by the folder's, all or nothing."""
+    return _load(spark, data_dir, True, warehouse_root)
+
+
+def export_tables_csv(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Export the five base tables as headed CSV, one folder per table."""
+    from churnlens.session import new_job_folder
+    from churnlens.sources.csv_io import export_tables_csv as export
+    from churnlens.sources.schemas import BASE_TABLES
+    out_root = out_root or new_job_folder(spark, "export")
+    written = export(_base(spark, data_dir), {n: t.schema for n, t in BASE_TABLES.items()}, out_root)
+    return spark.createDataFrame(written, "table_name string, rows_written bigint")
