@@ -409,3 +409,45 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_root: str | None =
     out_root = out_root or new_job_folder(spark, "export")
     written = export(_base(spark, data_dir), {n: t.schema for n, t in BASE_TABLES.items()}, out_root)
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
+
+
+# --- streams ------------------------------------------------------------------
+
+def stream_feature_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Consume the folder's transactions, logins and disputes as streams and
+    return the feature mart published after the last micro-batch."""
+    from churnlens.session import new_job_folder
+    from churnlens.streaming.feature_mart import StreamingFeatureMart, event_stream
+    root = root or new_job_folder(spark, "stream-mart")
+    mart = StreamingFeatureMart(spark, root, read_table(spark, data_dir, "customers"),
+                                read_table(spark, data_dir, "accounts"))
+    streams = {t: event_stream(spark, data_dir, t, file_glob=f"{t}.parquet") for t in ("txns", "sessions", "disputes")}
+    query = mart.start(streams, f"{root}/checkpoint", availableNow=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return mart.current()
+
+
+def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None = None,
+                          experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Serve the folder's scoring requests as a stream against the latest
+    model, applying write-backs to a score table that starts from the
+    folder's score log; returns one result row per distinct request."""
+    from churnlens.session import cut_lineage, new_job_folder
+    from churnlens.sources.score_store import ScoreStore
+    from churnlens.sources.tables import table_path
+    from churnlens.streaming.score_requests import RequestServer, request_stream
+    root = root or new_job_folder(spark, "stream-requests")
+    tables = bank_tables(spark, data_dir)
+    window = feat.trailing_window(tables.txns)
+    mart = cut_lineage(feat.build_feature_mart(tables, window))
+    model = serving_model(spark, data_dir, experiment)
+    store = ScoreStore(spark, f"{root}/scores", [table_path(data_dir, "score_log")])
+    server = RequestServer(spark, root, model_registry(spark, data_dir), experiment, mart, store, window.as_of, model)
+    query = server.start(request_stream(spark, data_dir, "score_requests.parquet"), f"{root}/checkpoint",
+                         availableNow=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return server.results()

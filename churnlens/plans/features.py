@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens.functions.timecols import TrailingWindow, days_between
 
@@ -46,6 +47,13 @@ MART_COLUMNS = [
 ]
 NUMERIC_FEATURES = MART_COLUMNS[3:13]
 AMOUNT_SUM_TYPE = "decimal(28,2)"
+MART_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in MART_COLUMNS[:3]]
+    + [T.StructField(c, T.LongType()) for c in MART_COLUMNS[3:6]]
+    + [T.StructField("amt_success_30d", T.DecimalType(28, 2)), T.StructField("avg_amt_success_30d", T.DoubleType())]
+    + [T.StructField(c, T.LongType()) for c in MART_COLUMNS[8:11]]
+    + [T.StructField(c, T.DoubleType()) for c in MART_COLUMNS[11:13]]
+    + [T.StructField("churn_30d", T.IntegerType())])
 
 
 @dataclass(frozen=True)
