@@ -451,3 +451,16 @@ def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None =
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return server.results()
+
+
+# --- further reports ------------------------------------------------------------
+
+def enum_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored spellings of the enumerated columns, their row counts and whether canonical."""
+    from churnlens.plans import validation
+    return validation.enum_value_profile(_base(spark, data_dir))
+
+
+def label_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inactive-customer share of the feature mart per segment."""
+    return feat.label_rate_by_segment(_mart(spark, data_dir))

@@ -307,3 +307,13 @@ def mart_input_coverage(tables: BankTables, window: TrailingWindow | None = None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def label_rate_by_segment(mart: DataFrame) -> DataFrame:
+    """Per segment (as stored; null is its own group): customers, inactive
+    customers and their share.  Shows where the inactivity label concentrates
+    before any model is trained."""
+    return mart.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("churn_30d") == 1).alias("churned"),
+    ).withColumn("churn_rate", F.col("churned") / F.col("customers"))
