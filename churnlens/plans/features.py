@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.timecols import TrailingWindow, days_between
+from churnlens.operators.joins import split_hot_join
 
 WINDOW_DAYS = 30
 NO_EVENT_DAYS = 999.0  # recency given when the window holds no successful event
@@ -245,14 +246,21 @@ def _whole():
 
 
 def customer_transactions(txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every transaction whose account exists, with the account's owner."""
-    return txns.join(accounts.select("account_id", "customer_id"), "account_id").select(
+    """Every transaction whose account exists, with the account's owner.
+
+    A row-level join: hot accounts are joined by broadcast, the rest by an
+    ordinary join (``split_hot_join``), so no task receives a hot account's
+    rows in one piece.
+    """
+    owners = accounts.select("account_id", "customer_id")
+    return split_hot_join(txns, owners, "account_id").select(
         "txn_id", "account_id", "txn_time", "amount", "channel", "merchant", "status", "customer_id")
 
 
 def customer_disputes(disputes: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every dispute whose account exists, with the account's owner."""
-    return disputes.join(accounts.select("account_id", "customer_id"), "account_id").select(
+    owners = accounts.select("account_id", "customer_id")
+    return split_hot_join(disputes, owners, "account_id").select(
         "dispute_id", "account_id", "created_time", "reason", "resolved", "customer_id")
 
 
