@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_SHARE = 0.001
 
 
-def hot_keys(facts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Keys holding at least ``hot_share`` of the non-null-key rows."""
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total_row = counts.agg(F.sum("n")).first()
-    total = total_row[0] if total_row else 0
+def hot_keys(facts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE, total: int | None = None) -> list:
+    """Keys holding at least ``hot_share`` of all ``total`` rows (counted when
+    not given).  The list only steers the plan: any list gives the same join
+    result, so callers may pass a cheap total such as a table's row count."""
+    total = facts.count() if total is None else total
     if not total:
         return []
-    limit = max(1, int(hot_share * total))
+    limit = max(2, int(hot_share * total))
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return [r[key] for r in counts.where(F.col("n") >= limit).select(key).collect()]
 
 

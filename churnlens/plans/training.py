@@ -98,12 +98,11 @@ def apply_model(model: PipelineModel, mart: DataFrame, threshold: float = DEFAUL
 
 def evaluate(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> dict[str, float]:
     """roc_auc, pr_auc and precision/recall/F1 at ``threshold`` on scored rows."""
-    pairs = cut_lineage(scored.select("churn_proba", LABEL))
-    auc = metrics.roc_auc(pairs).first()
-    ap = metrics.average_precision(pairs).first()
+    pairs = scored.select("churn_proba", LABEL)
+    ranked = metrics.ranking_metrics(pairs).first()
     prf = metrics.precision_recall_f1(pairs, threshold).first()
     return {
-        "roc_auc": auc["roc_auc"], "pr_auc": ap["average_precision"],
+        "roc_auc": ranked["roc_auc"], "pr_auc": ranked["average_precision"],
         "precision_at_0_5": prf["precision"], "recall_at_0_5": prf["recall"], "f1_at_0_5": prf["f1"],
     }
 

@@ -116,3 +116,14 @@ def test_weighted_key_draw_follows_weights(spark, sf_mid):
             assert abs(seen[acc] - e) <= 6 * math.sqrt(e), (acc, seen[acc], e)
     again = sorted((r.draw, r.account_id) for r in jobs.weighted_key_draw(spark, sf_mid).collect())
     assert again == sorted((r.draw, r.account_id) for r in got)
+
+
+def test_single_pass_ranking_metrics_agree(small_pairs, spark, sf_mid):
+    both = metrics.ranking_metrics(small_pairs).first()
+    assert both.roc_auc == pytest.approx(7.5 / 9)
+    assert both.average_precision == pytest.approx((1 + 2 / 3 + 3 / 4) / 3)
+    pairs = jobs._scored_pairs(spark, sf_mid)
+    both = metrics.ranking_metrics(pairs).first()
+    assert both.roc_auc == pytest.approx(metrics.roc_auc(pairs).first().roc_auc, rel=1e-12)
+    assert both.average_precision == pytest.approx(
+        metrics.average_precision(pairs).first().average_precision, rel=1e-12)
