@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +25,12 @@ def bucket_count(n_rows: int, minimum: int = DEFAULT_BUCKETS) -> int:
     return max(minimum, math.ceil(n_rows / ROWS_PER_BUCKET))
 
 
-def _bucket_by_bounds(col: Column, bounds: Sequence[float]) -> Column:
-    """Index of the half-open range of ``bounds`` that holds ``col``."""
-    idx: Column = F.lit(0)
-    for b in bounds:
-        idx = idx + (col >= F.lit(b)).cast("int")
-    return idx
+def _bucket_by_bounds(df: DataFrame, col: str, bounds: Sequence[float], out: str) -> DataFrame:
+    """Add ``out``: index of the half-open range of ``bounds`` holding ``col``
+    (a JVM-side binary search by MLlib's ``Bucketizer``)."""
+    splits = [-math.inf, *bounds, math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol=col, outputCol=out, handleInvalid="keep").transform(df)
+    return bucketed.withColumn(out, F.col(out).cast("int"))
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], *, descending: bool = False,
@@ -47,7 +48,7 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], *, de
     keyed = df.withColumn("_rt_key", key.cast("double"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(b for b in keyed.approxQuantile("_rt_key", probs, 1.0 / (4 * buckets)) if b is not None))
-    keyed = keyed.withColumn("_rt_bucket", _bucket_by_bounds(F.col("_rt_key"), bounds))
+    keyed = _bucket_by_bounds(keyed, "_rt_key", bounds, "_rt_bucket")
     totals = keyed.groupBy("_rt_bucket").agg(*[F.sum(c).alias(f"_rt_tot_{c}") for c in sum_cols])
     # At most ``buckets`` rows: a global frame and a broadcast are bounded by that parameter.
     before = Window.orderBy("_rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
