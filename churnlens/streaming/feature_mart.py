@@ -53,6 +53,9 @@ class StreamingFeatureMart:
         rows = batch.select(*[f.name for f in schema.fields]).withColumn("event_date", F.to_date(time_col))
         if rows.isEmpty():
             return
+        # REBALANCE by date: adaptive execution merges small dates into one file
+        # each and splits a date that holds an outsized share of the rows.
+        rows = rows.hint("rebalance", "event_date")
         rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{self._stage(table)}/batch={batch_id}")
         if table == "txns":
             anchor = rows.agg(F.max("txn_time").alias("max_time"))
