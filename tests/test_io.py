@@ -117,3 +117,19 @@ def test_load_and_export_reports_match_duckdb(spark, request, folder, job, sql):
     from tests.oracle import assert_same
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(jobs, job)(spark, data_dir), data_dir, duckdb_sql(sql))
+
+
+def test_manifest_commit_skips_an_uncommitted_attempt(spark):
+    import os
+
+    from churnlens.sources.versioned import VersionedTables
+    root = new_job_folder(spark, "test-versions")
+    tables = VersionedTables(spark, root)
+    assert tables.commit({"t": [("p1", "parquet")]}) == 1
+    # Leave the folder of version 2 behind as a crashed writer would: no committed files.
+    local = root.replace("file:", "")
+    os.makedirs(os.path.join(local, "_manifests", "v=2", "_temporary"), exist_ok=True)
+    assert tables.current_version() == 1
+    assert tables.commit({"t": [("p1", "parquet"), ("p2", "parquet")]}) == 3
+    assert tables.current_version() == 3
+    assert tables.entries() == {"t": [("p1", "parquet"), ("p2", "parquet")]}
