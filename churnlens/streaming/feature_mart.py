@@ -5,9 +5,10 @@ transaction time, so every customer's values can change with any new row,
 and exact distinct device counts are not supported on streams.  Instead:
 
 * each event stream is written, micro-batch by micro-batch, into a staged
-  Parquet table partitioned by event date (``foreachBatch``; a batch writes
-  to a folder named by its batch id, so a replayed batch overwrites itself
-  and every row is counted exactly once);
+  Parquet table partitioned by event date (``foreachBatch``; a batch's
+  folders are committed together in one manifest version, and a batch
+  replayed after a failure finds itself committed and is skipped, so every
+  row is counted exactly once);
 * each batch also records its latest transaction time, so ``as_of`` is the
   maximum over a tiny table;
 * after every batch the mart is recomputed from the staged tables with the
@@ -30,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlens.functions.timecols import TrailingWindow
 from churnlens.plans import features as feat
 from churnlens.sources.schemas import DISPUTES, SESSIONS, TXNS
-from churnlens.sources.versioned import VersionedTables
+from churnlens.sources.versioned import BatchSink, VersionedTables
 
 EVENT_TABLES = {"txns": ("txn_time", TXNS), "sessions": ("login_time", SESSIONS), "disputes": ("created_time", DISPUTES)}
 
@@ -43,40 +44,33 @@ class StreamingFeatureMart:
         self.customers = customers
         self.accounts = accounts
         self.window_days = window_days
+        self.stage = BatchSink(spark, f"{self.root}/stage")
         self.published = VersionedTables(spark, f"{self.root}/mart")
 
-    def _stage(self, table: str) -> str:
-        return f"{self.root}/stage/{table}"
-
-    def stage_batch(self, table: str, batch: DataFrame, batch_id: int) -> None:
-        time_col, schema = EVENT_TABLES[table]
-        rows = batch.select(*[f.name for f in schema.fields]).withColumn("event_date", F.to_date(time_col))
-        if rows.isEmpty():
-            return
-        # REBALANCE by date: adaptive execution merges small dates into one file
-        # each and splits a date that holds an outsized share of the rows.
-        rows = rows.hint("rebalance", "event_date")
-        rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{self._stage(table)}/batch={batch_id}")
-        if table == "txns":
-            anchor = rows.agg(F.max("txn_time").alias("max_time"))
-            anchor.write.mode("overwrite").parquet(f"{self.root}/anchors/batch={batch_id}")
+    def stage_batch(self, batches: dict[str, DataFrame], batch_id: int) -> bool:
+        """Stage one micro-batch of each event table, partitioned by event
+        date, plus its latest transaction time; all committed together.
+        Returns False when the batch was already staged (a replay)."""
+        frames: dict[str, DataFrame] = {}
+        for table, batch in batches.items():
+            time_col, schema = EVENT_TABLES[table]
+            rows = batch.select(*[f.name for f in schema.fields]).withColumn("event_date", F.to_date(time_col))
+            # REBALANCE by date: adaptive execution merges small dates into one file
+            # each and splits a date that holds an outsized share of the rows.
+            frames[table] = rows.hint("rebalance", "event_date")
+            if table == "txns":
+                frames["anchors"] = batch.agg(F.max("txn_time").alias("max_time"))
+        return self.stage.write(frames, batch_id, partition_by={t: "event_date" for t in EVENT_TABLES})
 
     def as_of(self) -> dt.datetime | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/anchors").agg(F.max("max_time")).first()[0]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        anchors = self.stage.read("anchors")
+        return None if anchors is None else anchors.agg(F.max("max_time")).first()[0]
 
     def _staged(self, table: str, window: TrailingWindow) -> DataFrame:
-        time_col, schema = EVENT_TABLES[table]
-        try:
-            df = self.spark.read.option("basePath", self._stage(table)).parquet(self._stage(table))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        _, schema = EVENT_TABLES[table]
+        df = self.stage.read(table)
+        if df is None:
+            return self.spark.createDataFrame([], schema)
         if window.start is not None:
             # Partition pruning: only dates the window can reach are listed and read.
             df = df.where(F.col("event_date") >= F.lit(window.start.date()))
@@ -119,8 +113,8 @@ class StreamingFeatureMart:
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             try:
-                for table in EVENT_TABLES:
-                    self.stage_batch(table, batch.where(F.col("_table") == table).select(f"{table}.*"), batch_id)
+                parts = {t: batch.where(F.col("_table") == t).select(f"{t}.*") for t in EVENT_TABLES}
+                self.stage_batch(parts, batch_id)
                 self.refresh()
             finally:
                 batch.unpersist()

@@ -16,10 +16,10 @@ Each micro-batch (``foreachBatch``) is handled as set-based DataFrame work:
    (ties by request_id): each gets its own, increasing ``created_at``, so the
    latest request wins for every customer.
 
-Every sink write is keyed by the batch id (results, per-id scores and missing
-ids overwrite their batch folder; the score-table append is skipped when its
-batch part is already committed), so a batch replayed after a failure is
-applied exactly once.
+Sink writes are keyed by the batch id: results, per-id scores and missing ids
+of a batch are committed together (``BatchSink``), and the score-table append
+is skipped when its batch part is already committed, so a batch replayed
+after a failure is applied exactly once.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from churnlens.plans.training import DEFAULT_THRESHOLD, class1_probability
 from churnlens.sources.model_registry import LoadedModel, ModelRegistry, load_model
 from churnlens.sources.schemas import SCORE_REQUESTS
 from churnlens.sources.score_store import ScoreStore
+from churnlens.sources.versioned import BatchSink
 
 RESULT_SCHEMA = ("request_id bigint, endpoint string, status string, threshold double, n_results bigint, "
                  "n_missing bigint, model_run_id string, batch_id bigint")
@@ -55,6 +56,7 @@ class RequestServer:
         self.store = store
         self.as_of = as_of
         self.model = model
+        self.sinks = BatchSink(spark, f"{self.root}/sinks")
         self._scored: tuple[str, DataFrame] | None = None
 
     # --- model ---------------------------------------------------------------
@@ -80,32 +82,33 @@ class RequestServer:
         return self._scored[1]
 
     # --- sinks ---------------------------------------------------------------
-    def _sink(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _answered(self, before_batch: int) -> DataFrame | None:
-        try:
-            done = self.spark.read.parquet(self._sink("results"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return done.where(F.col("batch_id") < before_batch).select("request_id")
+    def _answered(self) -> DataFrame | None:
+        done = self.sinks.read("results")
+        return None if done is None else done.select("request_id")
 
     def results(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._sink("results")).select(
-                "request_id", "endpoint", "status", "threshold", "n_results", "n_missing", "model_run_id")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return self.spark.createDataFrame([], RESULT_SCHEMA).drop("batch_id")
-            raise
+        """One row per answered request."""
+        done = self.sinks.read("results")
+        if done is None:
+            return self.spark.createDataFrame([], RESULT_SCHEMA).drop("batch_id")
+        return done.select("request_id", "endpoint", "status", "threshold", "n_results", "n_missing",
+                           "model_run_id")
+
+    def scores(self) -> DataFrame | None:
+        """Per-id results of the answered requests."""
+        return self.sinks.read("scores")
+
+    def missing(self) -> DataFrame | None:
+        """Unmatched ids of the answered requests, with their list positions."""
+        return self.sinks.read("missing")
 
     # --- one micro-batch -----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.sinks.committed(batch_id):
+            return  # a replay of a batch whose answers are already published
         self.maybe_reload()
         reqs = batch.dropDuplicates(["request_id"])
-        answered = self._answered(batch_id)
+        answered = self._answered()
         if answered is not None:
             reqs = reqs.join(answered, "request_id", "left_anti")
         reqs = reqs.withColumn("reasons", violations(F.col("customer_ids"), F.col("threshold"), F.col("endpoint")))
@@ -146,13 +149,11 @@ class RequestServer:
                           (F.col("churn_proba") >= threshold).cast("int").alias("churn_pred"),
                           F.lit(run_id).alias("model_run_id"))
                   .dropDuplicates(["request_id", "customer_id"]))
-        scores.drop("received_at").write.mode("overwrite").parquet(f"{self._sink('scores')}/batch_id={batch_id}")
         missing = looked_up.where(F.col("churn_proba").isNull()).select(
             "request_id", F.col("position").cast("int").alias("position"), "customer_id")
-        missing.write.mode("overwrite").parquet(f"{self._sink('missing')}/batch_id={batch_id}")
         self._write_back(scores.where(F.col("endpoint") == "writeback"), batch_id)
-        # The results folder is written last: it is what marks a request as answered.
-        results.write.mode("overwrite").parquet(f"{self._sink('results')}/batch_id={batch_id}")
+        # Committed last and together: this is what marks the requests as answered.
+        self.sinks.write({"results": results, "scores": scores.drop("received_at"), "missing": missing}, batch_id)
         looked_up.unpersist()
 
     def _write_back(self, rows: DataFrame, batch_id: int) -> None:

@@ -55,6 +55,6 @@ def test_request_stream_restart_answers_each_request_once(spark, sf_small):
     first = jobs.stream_score_requests(spark, sf_small, root=root).collect()
     again = jobs.stream_score_requests(spark, sf_small, root=root).collect()
     assert len(again) == len(first) == len({r.request_id for r in first})
-    writebacks = spark.read.parquet(f"{root}/scores/data/score_log/*")
+    writebacks = spark.read.parquet(f"{root}/scores/data/score_log/stream-batch-*")
     assert writebacks.select("created_at").distinct().count() == sum(
         1 for r in first if r.endpoint == "writeback" and r.status == "ok")
