@@ -8,11 +8,32 @@ from it, builds a lazy DataFrame plan and returns the result; jobs that write
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.plans import features as feat
-from churnlens.sources.tables import read_table
+from churnlens.operators import metrics, sampling
+from churnlens.plans import (
+    features as feat,
+    monitoring,
+    requests,
+    runs,
+    scores,
+    serving,
+    training,
+    validation,
+)
+from churnlens.session import cut_lineage, new_job_folder, stable_folder
+from churnlens.sources import warehouse as wh
+from churnlens.sources.csv_io import export_tables_csv as export
+from churnlens.sources.model_registry import load_model, ModelRegistry, reload_model as reload
+from churnlens.sources.schemas import BASE_TABLES
+from churnlens.sources.score_store import ScoreStore
+from churnlens.sources.tables import read_base_tables, read_table, table_path
+from churnlens.streaming.feature_mart import event_stream, StreamingFeatureMart
+from churnlens.streaming.score_requests import request_stream, RequestServer
 
 
 def bank_tables(spark: SparkSession, data_dir: str) -> feat.BankTables:
@@ -77,48 +98,40 @@ def mart_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- load checks ----------------------------------------------------------
 
 def _base(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    from churnlens.sources.tables import read_base_tables
     return read_base_tables(spark, data_dir)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated key values of each base table."""
-    from churnlens.plans import validation
     return validation.duplicate_keys(_base(spark, data_dir))
 
 
 def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of every required column of the base tables."""
-    from churnlens.plans import validation
     return validation.null_violations(_base(spark, data_dir))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose reference names no parent row."""
-    from churnlens.plans import validation
     return validation.orphan_rows(_base(spark, data_dir))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per base table and rule: the basis for accepting a load."""
-    from churnlens.plans import validation
     return validation.validation_report(_base(spark, data_dir))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import validation
     return validation.row_counts(_base(spark, data_dir))
 
 
 def sample_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import validation
     return validation.sample_customer_ids(read_table(spark, data_dir, "customers"))
 
 
 # --- score table and its reports -----------------------------------------
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import scores
     return scores.current_scores(read_table(spark, data_dir, "score_log"))
 
 
@@ -128,52 +141,42 @@ def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import scores
     return scores.recent_scores(_current(spark, data_dir))
 
 
 def score_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import scores
     return scores.score_merge_history(read_table(spark, data_dir, "score_log"))
 
 
 def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import scores
     return scores.score_changes(read_table(spark, data_dir, "score_log"))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import scores
     return scores.score_drift(read_table(spark, data_dir, "score_log"))
 
 
 def segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import monitoring
     return monitoring.segment_risk(_current(spark, data_dir), read_table(spark, data_dir, "customers"))
 
 
 def outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import monitoring
     return monitoring.outreach_list(_current(spark, data_dir), read_table(spark, data_dir, "customers"))
 
 
 def threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import monitoring
     return monitoring.threshold_impact(_current(spark, data_dir))
 
 
 def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import monitoring
     return monitoring.score_audit(_current(spark, data_dir), read_table(spark, data_dir, "model_runs"))
 
 
 def run_score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import monitoring
     return monitoring.run_score_coverage(_current(spark, data_dir), read_table(spark, data_dir, "model_runs"))
 
 
 def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import monitoring
     return monitoring.score_percentiles(_current(spark, data_dir), read_table(spark, data_dir, "customers"))
 
 
@@ -181,12 +184,10 @@ def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's latest run, the one whose model scoring loads."""
-    from churnlens.plans import runs
     return runs.latest_runs(read_table(spark, data_dir, "model_runs"))
 
 
 def experiment_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import runs
     return runs.experiment_run_history(read_table(spark, data_dir, "model_runs"))
 
 
@@ -194,24 +195,20 @@ def experiment_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current scores joined to the mart label on customer_id."""
-    from churnlens.plans import scores
     mart = feat.build_feature_mart(bank_tables(spark, data_dir))
     cur = scores.current_scores(read_table(spark, data_dir, "score_log"))
     return cur.join(mart.select("customer_id", "churn_30d"), "customer_id").select("churn_proba", "churn_30d")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.operators import metrics
     return metrics.roc_auc(_scored_pairs(spark, data_dir))
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.operators import metrics
     return metrics.average_precision(_scored_pairs(spark, data_dir))
 
 
 def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.operators import metrics
     return metrics.precision_recall_f1(_scored_pairs(spark, data_dir), 0.5)
 
 
@@ -219,15 +216,12 @@ def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart rows split 80/20 into train and test, stratified by label, seed 42."""
-    from churnlens.operators import sampling
-    from churnlens.session import cut_lineage
     mart = cut_lineage(feat.build_feature_mart(bank_tables(spark, data_dir)).select("customer_id", "churn_30d"))
     return sampling.stratified_split(mart, "churn_30d", "customer_id", test_fraction=0.2, seed=42)
 
 
 def exact_fraction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 1% of transaction rows, each physical row a separate item."""
-    from churnlens.operators import sampling
     txns = read_table(spark, data_dir, "txns")
     items = txns.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     return sampling.exact_fraction_sample(items, 0.01, ["_file", "_row"], seed=42)
@@ -236,7 +230,6 @@ def exact_fraction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_key_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many account ids as there are accounts, drawn with replacement in
     proportion to each account's transaction rows."""
-    from churnlens.operators import sampling
     accounts = read_table(spark, data_dir, "accounts")
     txns = read_table(spark, data_dir, "txns")
     per_account = txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("weight"))
@@ -255,14 +248,11 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """customer_id and the model input vector (one-hot segment, city; ten numerics)."""
-    from churnlens.plans import training
     return training.encode_features(_mart(spark, data_dir))
 
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the penalised logistic regression fitted on all mart rows."""
-    from churnlens.plans import training
-    from churnlens.session import cut_lineage
     mart = cut_lineage(_mart(spark, data_dir))
     _, encoder, fit = training.fit_churn_model(mart)
     return training.coefficient_table(spark, encoder, fit)
@@ -270,8 +260,6 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mart row scored with the model fitted on all mart rows, decision at 0.5."""
-    from churnlens.plans import training
-    from churnlens.session import cut_lineage
     mart = cut_lineage(_mart(spark, data_dir))
     model, _, _ = training.fit_churn_model(mart)
     return training.apply_model(model, mart, 0.5)
@@ -279,24 +267,18 @@ def apply_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_registry(spark: SparkSession, data_dir: str):
     """The run registry kept for a data folder under the checkpoint root."""
-    import hashlib
-    import os
 
-    from churnlens.session import stable_folder
-    from churnlens.sources.model_registry import ModelRegistry
     digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
     return ModelRegistry(spark, stable_folder(spark, "registry", digest))
 
 
 def train_churn_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Train, evaluate on a stratified holdout, save the model and record the run."""
-    from churnlens.plans import training
     return training.train_churn_model(spark, _mart(spark, data_dir), model_registry(spark, data_dir), experiment)
 
 
 def serving_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT):
     """The latest model of the experiment; trains one first when none exists."""
-    from churnlens.sources.model_registry import load_model
     registry = model_registry(spark, data_dir)
     run = registry.latest(experiment)
     if run is None or run["model_path"] is None:
@@ -308,7 +290,6 @@ def serving_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_
 def reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each experiment of the registered runs, (re)load its latest model,
     starting with none loaded; a failed load keeps the model in use."""
-    from churnlens.sources.model_registry import reload_model as reload
     runs = read_table(spark, data_dir, "model_runs")
     experiments = sorted(r[0] for r in runs.select("experiment").distinct().collect())
     rows = [reload(runs, e, None, base=data_dir)[1] for e in experiments]
@@ -321,14 +302,12 @@ def reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_customer(spark: SparkSession, data_dir: str, customer_id: str, threshold: float | None = None) -> DataFrame:
     """Score one customer with the latest model."""
-    from churnlens.plans import serving
     return serving.score_customer(serving_model(spark, data_dir), _mart(spark, data_dir), customer_id, threshold)
 
 
 def score_batch(spark: SparkSession, data_dir: str, customer_ids, threshold: float | None = None):
     """Score a list of customers with the latest model; returns a BatchResult
     (results and the unmatched ids in request order)."""
-    from churnlens.plans import serving
     return serving.score_batch(serving_model(spark, data_dir), _mart(spark, data_dir), customer_ids, threshold)
 
 
@@ -341,10 +320,6 @@ def score_writeback(spark: SparkSession, data_dir: str, customer_ids, threshold:
                     store_root: str | None = None):
     """Score the ids and upsert them into a score table that starts from the
     folder's score log; returns (table after the write, status)."""
-    from churnlens.plans import serving
-    from churnlens.session import new_job_folder
-    from churnlens.sources.score_store import ScoreStore
-    from churnlens.sources.tables import table_path
     tables = bank_tables(spark, data_dir)
     model = serving_model(spark, data_dir)
     window = feat.trailing_window(tables.txns)
@@ -363,25 +338,20 @@ def rescore_all_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring requests as data ---------------------------------------------
 
 def request_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import requests
     return requests.request_feature_rows(read_table(spark, data_dir, "score_requests"), _mart(spark, data_dir))
 
 
 def missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import requests
     return requests.missing_ids(read_table(spark, data_dir, "score_requests"), _mart(spark, data_dir))
 
 
 def invalid_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.plans import requests
     return requests.invalid_score_requests(read_table(spark, data_dir, "score_requests"))
 
 
 # --- loading and exchange ---------------------------------------------------
 
 def _load(spark: SparkSession, data_dir: str, replace: bool, warehouse_root: str | None) -> DataFrame:
-    from churnlens.session import new_job_folder
-    from churnlens.sources import warehouse as wh
     root = warehouse_root or new_job_folder(spark, "warehouse")
     try:
         load = wh.refresh_base_tables if replace else wh.load_base_tables
@@ -403,9 +373,6 @@ def refresh_base_tables(spark: SparkSession, data_dir: str, warehouse_root: str
 
 def export_tables_csv(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Export the five base tables as headed CSV, one folder per table."""
-    from churnlens.session import new_job_folder
-    from churnlens.sources.csv_io import export_tables_csv as export
-    from churnlens.sources.schemas import BASE_TABLES
     out_root = out_root or new_job_folder(spark, "export")
     written = export(_base(spark, data_dir), {n: t.schema for n, t in BASE_TABLES.items()}, out_root)
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
@@ -416,8 +383,6 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_root: str | None =
 def stream_feature_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Consume the folder's transactions, logins and disputes as streams and
     return the feature mart published after the last micro-batch."""
-    from churnlens.session import new_job_folder
-    from churnlens.streaming.feature_mart import StreamingFeatureMart, event_stream
     root = root or new_job_folder(spark, "stream-mart")
     mart = StreamingFeatureMart(spark, root, read_table(spark, data_dir, "customers"),
                                 read_table(spark, data_dir, "accounts"))
@@ -434,10 +399,6 @@ def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None =
     """Serve the folder's scoring requests as a stream against the latest
     model, applying write-backs to a score table that starts from the
     folder's score log; returns one result row per distinct request."""
-    from churnlens.session import cut_lineage, new_job_folder
-    from churnlens.sources.score_store import ScoreStore
-    from churnlens.sources.tables import table_path
-    from churnlens.streaming.score_requests import RequestServer, request_stream
     root = root or new_job_folder(spark, "stream-requests")
     tables = bank_tables(spark, data_dir)
     window = feat.trailing_window(tables.txns)
@@ -457,7 +418,6 @@ def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None =
 
 def enum_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored spellings of the enumerated columns, their row counts and whether canonical."""
-    from churnlens.plans import validation
     return validation.enum_value_profile(_base(spark, data_dir))
 
 
