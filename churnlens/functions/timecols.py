@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+EVENT_DATE = "event_date"  # date partition column of stored event tables
 
 
 def ntz_literal(value: dt.datetime | None) -> Column:
@@ -49,3 +50,15 @@ class TrailingWindow:
     def contains(self, time_col: str | Column) -> Column:
         col = F.col(time_col) if isinstance(time_col, str) else time_col
         return col >= self.start_col
+
+    def filter(self, events: DataFrame, time_col: str, date_col: str = EVENT_DATE) -> DataFrame:
+        """Rows of ``events`` inside the window.
+
+        When the table carries a date partition column, the same bound is
+        also stated on it, so only the partitions the window reaches are
+        listed and read.
+        """
+        cond = self.contains(time_col)
+        if date_col in events.columns and self.start is not None:
+            cond = cond & (F.col(date_col) >= F.lit(self.start.date()))
+        return events.where(cond)

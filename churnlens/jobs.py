@@ -424,3 +424,11 @@ def enum_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inactive-customer share of the feature mart per segment."""
     return feat.label_rate_by_segment(_mart(spark, data_dir))
+
+
+def build_feature_mart_from_warehouse(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """The feature mart over a warehouse's published base tables; the window
+    bound prunes the date partitions of the event tables."""
+    tables = wh.Warehouse(spark, warehouse_root).read_all(with_event_date=True)
+    return feat.build_feature_mart(feat.BankTables(*(tables[n] for n in
+                                                     ("customers", "accounts", "txns", "sessions", "disputes"))))

@@ -97,7 +97,7 @@ def txn_window_features(txns: DataFrame, accounts: DataFrame, window: TrailingWi
     """
     ok = F.col("status") == SUCCESS
     per_account = (
-        txns.where(window.contains("txn_time") & F.col("account_id").isNotNull())
+        window.filter(txns, "txn_time").where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(
             F.count_if(ok).alias("n_success"),
@@ -138,7 +138,7 @@ def session_window_features(sessions: DataFrame, window: TrailingWindow) -> Data
     """
     ok = F.col("success")  # a null success is not a success
     per_device = (
-        sessions.where(window.contains("login_time"))
+        window.filter(sessions, "login_time")
         .groupBy("customer_id", "device_id")
         .agg(
             F.count_if(ok).alias("n_ok"),
@@ -155,7 +155,7 @@ def session_window_features(sessions: DataFrame, window: TrailingWindow) -> Data
 def dispute_window_features(disputes: DataFrame, accounts: DataFrame, window: TrailingWindow) -> DataFrame:
     """Per-customer count of windowed disputes, resolved or not."""
     per_account = (
-        disputes.where(window.contains("created_time") & F.col("account_id").isNotNull())
+        window.filter(disputes, "created_time").where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -133,3 +133,15 @@ def test_manifest_commit_skips_an_uncommitted_attempt(spark):
     assert tables.commit({"t": [("p1", "parquet"), ("p2", "parquet")]}) == 3
     assert tables.current_version() == 3
     assert tables.entries() == {"t": [("p1", "parquet"), ("p2", "parquet")]}
+
+
+def test_mart_from_partitioned_warehouse_prunes_dates(spark):
+    from churnlens.plans import features as feat
+    delivery = _write_delivery(spark, bank_cases.frames(spark))
+    root = new_job_folder(spark, "test-wh")
+    load_base_tables(spark, delivery, root, fmt="csv")
+    mart = jobs.build_feature_mart_from_warehouse(spark, root)
+    want = feat.build_feature_mart(bank_cases.bank(spark))
+    assert Counter(map(tuple, mart.collect())) == Counter(map(tuple, want.collect()))
+    plan = mart._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
