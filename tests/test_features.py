@@ -6,7 +6,7 @@ import pytest
 
 from churnlens import jobs
 from churnlens.plans import duckdb_sql
-from tests.oracle import assert_same
+from tests.duckdb_compare import assert_same
 
 FEATURE_QUERIES = [
     ("as_of_anchor", "as_of_anchor"),

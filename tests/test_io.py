@@ -114,7 +114,7 @@ def test_dirty_delivery_is_rejected(spark, sf_small):
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_load_and_export_reports_match_duckdb(spark, request, folder, job, sql):
     from churnlens.plans import duckdb_sql
-    from tests.oracle import assert_same
+    from tests.duckdb_compare import assert_same
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(jobs, job)(spark, data_dir), data_dir, duckdb_sql(sql))
 

@@ -16,7 +16,7 @@ from churnlens.sources.model_registry import ModelRegistry, reload_model
 from churnlens.sources.score_store import ScoreStore
 from churnlens.session import new_job_folder
 from tests import bank_cases
-from tests.oracle import assert_same
+from tests.duckdb_compare import assert_same
 
 
 def numpy_newton(x: np.ndarray, y: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 
 from churnlens import jobs
 from churnlens.plans import duckdb_sql
-from tests.oracle import assert_same, duckdb_rows
+from tests.duckdb_compare import assert_same, duckdb_rows
 
 REPORTS = [
     "duplicate_keys", "null_violations", "orphan_rows", "validation_report", "row_counts",

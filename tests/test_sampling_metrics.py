@@ -10,7 +10,7 @@ import pytest
 from churnlens import jobs
 from churnlens.operators import metrics, sampling
 from churnlens.plans import duckdb_sql
-from tests.oracle import assert_same, duckdb_rows
+from tests.duckdb_compare import assert_same, duckdb_rows
 
 # (score, label) rows with a tie across classes: AUC 7.5/9, AP (1 + 2/3 + 3/4)/3.
 SMALL_PAIRS = [(0.9, 1), (0.8, 0), (0.8, 1), (0.5, 1), (0.3, 0), (0.1, 0)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnlens import jobs
 from churnlens.plans import duckdb_sql, requests as req
 from churnlens.session import new_job_folder
-from tests.oracle import assert_same
+from tests.duckdb_compare import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
