@@ -68,12 +68,19 @@ def resolve_path(model_path: str, base: str | None) -> str:
     return model_path
 
 
+# Saved models are never overwritten (each run has its own folder), so a
+# pipeline loaded once in this process can be reused for its path.
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def load_model(run: Row, base: str | None = None) -> LoadedModel:
     """Load the pipeline of a run; raises when the run has no loadable model."""
     if run["model_path"] is None:
         raise FileNotFoundError(f"run {run['run_id']} saved no model")
     path = resolve_path(run["model_path"], base)
-    return LoadedModel(run["run_id"], run["experiment"], run["model_path"], PipelineModel.load(path))
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return LoadedModel(run["run_id"], run["experiment"], run["model_path"], _LOADED[path])
 
 
 def reload_model(runs: DataFrame, experiment: str, current: LoadedModel | None,
