@@ -67,14 +67,13 @@ class StreamingFeatureMart:
         return None if anchors is None else anchors.agg(F.max("max_time")).first()[0]
 
     def _staged(self, table: str, window: TrailingWindow) -> DataFrame:
-        _, schema = EVENT_TABLES[table]
+        time_col, schema = EVENT_TABLES[table]
         df = self.stage.read(table)
         if df is None:
             return self.spark.createDataFrame([], schema)
-        if window.start is not None:
-            # Partition pruning: only dates the window can reach are listed and read.
-            df = df.where(F.col("event_date") >= F.lit(window.start.date()))
-        return df.select(*[f.name for f in schema.fields])
+        # The window bound is also stated on the date partition column, so only
+        # the dates the window can reach are listed and read.
+        return window.filter(df, time_col).select(*[f.name for f in schema.fields])
 
     def refresh(self) -> int:
         """Recompute the mart from what has been staged and publish it."""
