@@ -45,3 +45,12 @@ def test_mart_aggregates_before_joining(spark, sf_small):
     plan = jobs.build_feature_mart(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     # Partial aggregation (map side) appears for the transaction, login and dispute sides.
     assert plan.count("HashAggregate") >= 6
+
+
+def test_requested_ids_reach_the_customer_scans(spark, sf_small):
+    from pyspark.sql import functions as F
+    mart = jobs.build_feature_mart(spark, sf_small).where(F.col("customer_id").isin("c_a", "c_b"))
+    plan = _plan(mart)
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "customer_id" in line]
+    # customers, accounts and sessions are each read with the id filter.
+    assert len([s for s in scans if "customer_id#" in s and " IN (c_a,c_b)" in s]) >= 3, scans
