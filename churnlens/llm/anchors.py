@@ -68,12 +68,13 @@ def repeated_anchors(docs: DataFrame, units: Callable, window: int, piece: int)
                 spare = known & (first[inverse] != np.arange(len(at)))
                 found[spare] = mixed(key[spare].view(np.uint64) + at[spare].astype(np.uint64))
                 place = at - np.concatenate([[0], ends])[text]
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(key), pa.array(place.astype(np.int32)), pa.array(known)],
-                                                 names=["piece", "key", "at", "known"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(key), pa.array(np.where(known, ~place, place).astype(np.int32))],
+                                                 names=["piece", "key", "at"])
 
-    found = docs.select("key", "text").mapInArrow(run, "piece long, key long, at int, known boolean")
+    found = docs.select("key", "text").mapInArrow(run, "piece long, key long, at int")
     again = F.count("*").over(Window.partitionBy("piece")) > 1
-    return (found.select("key", "at", (F.col("known") | again).alias("again")).where("again")
+    # A place that is known to repeat comes inverted, and so below zero.
+    return (found.select("key", F.greatest("at", F.bitwise_not("at")).alias("at"), ((F.col("at") < 0) | again).alias("again")).where("again")
             .groupBy("key").agg(F.collect_list("at").alias("anchors")))
 
 

@@ -63,12 +63,14 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
                 np.minimum.at(least, inverse, doc)
                 known = least[inverse] < doc
                 found[known] = mixed(key[known].view(np.uint64) + at[known].astype(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(key), pa.array(doc), pa.array((at - begin[text]).astype(np.int32)),
-                                                  pa.array(known)], names=["found", "key", "doc", "at", "known"])
+                place = at - begin[text]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(key), pa.array(doc),
+                                                  pa.array(np.where(known, ~place, place).astype(np.int32))], names=["found", "key", "doc", "at"])
 
-    found = docs.join(again, "key").mapInArrow(windows, "found long, key long, doc long, at int, known boolean")
+    found = docs.join(again, "key").mapInArrow(windows, "found long, key long, doc long, at int")
     earlier = F.min("doc").over(Window.partitionBy("found")) < F.col("doc")
-    starts = (found.select("key", "at", (F.col("known") | earlier).alias("gone")).where("gone")
+    # A window that is known to repeat has its place inverted, and so below zero.
+    starts = (found.select("key", F.greatest("at", F.bitwise_not("at")).alias("at"), ((F.col("at") < 0) | earlier).alias("gone")).where("gone")
               .groupBy("key").agg(F.collect_list("at").alias("starts")))
 
     def cut(batches):
