@@ -65,18 +65,32 @@ def _names(keys: np.ndarray) -> tuple[np.ndarray, int]:
 
 def byte_pieces(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of the ``length`` bytes (a power of two) from each byte on, and where each text ends."""
-    found = mixed(_joined(texts).astype(np.uint64) + np.uint64(1))
-    size = 1
+    return _piece_hashes(_joined(texts), length), np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+
+
+def _piece_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    found, size = mixed(data.astype(np.uint64) + np.uint64(1)), 1
     while size < length:
         found = mixed(found[:-size] * np.uint64(3) + found[size:]) if len(found) > size else found[:0]
         size *= 2
-    return found, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    return found
 
 
 def _joined(texts: pa.Array) -> np.ndarray:
     return np.frombuffer("".join(t or "" for t in texts.to_pylist()).encode(), np.uint8)
 
 
+def _with_partner(rows: list[tuple[int, bytes]], length: int) -> list[tuple[int, bytes]]:
+    """Those of ``rows`` (row, segment) whose anchor piece another one has; only they can share a string."""
+    if len(rows) < 2:
+        return []
+    begin = np.cumsum([0, *(len(s) for _, s in rows)])[:-1]
+    pieces = _piece_hashes(np.frombuffer(b"".join(s for _, s in rows), np.uint8), PIECE)
+    anchor = pieces[window_anchors(pieces, length - PIECE + 1)[begin]]
+    _, inverse, count = np.unique(anchor, return_inverse=True, return_counts=True)
+    return [rows[i] for i in np.flatnonzero(count[inverse] > 1)]
+
+
 def _repeats(places: np.ndarray, ranks: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
     """A number for each place, the same for places where the same ``length`` bytes start."""
     order = np.argsort(ranks, kind="stable")
@@ -145,7 +159,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                 out.append((key[i], at[i], ends[i]))
             else:
                 rows.append((i, segment))
-        if len(rows) > 1:
+        rows = _with_partner(rows, length)
+        if rows:
             row = np.array([i for i, _ in rows])
             text = np.frombuffer(b"".join(s for _, s in rows) + bytes(8), np.uint8)
             begin = np.cumsum([0, *(len(s) for _, s in rows)])[:-1]
