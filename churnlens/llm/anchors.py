@@ -68,10 +68,11 @@ def repeated_anchors(docs: DataFrame, units: Callable, window: int, piece: int)
                 spare = known & (first[inverse] != np.arange(len(at)))
                 found[spare] = mixed(key[spare].view(np.uint64) + at[spare].astype(np.uint64))
                 place = at - np.concatenate([[0], ends])[text]
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(key), pa.array(np.where(known, ~place, place).astype(np.int32))],
-                                                 names=["piece", "key", "at"])
+                # 48 bits of the hash are enough to count by; its zero bytes next to those of the place compress well.
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.where(known, ~place, place).astype(np.int32)),
+                                                  pa.array((found & ~np.uint64(0xFFFF)).view(np.int64))], names=["key", "at", "piece"])
 
-    found = docs.select("key", "text").mapInArrow(run, "piece long, key long, at int")
+    found = docs.select("key", "text").mapInArrow(run, "key long, at int, piece long")
     again = F.count("*").over(Window.partitionBy("piece")) > 1
     # A place that is known to repeat comes inverted, and so below zero.
     return (found.select("key", F.greatest("at", F.bitwise_not("at")).alias("at"), ((F.col("at") < 0) | again).alias("again")).where("again")
