@@ -31,7 +31,7 @@ from churnlens.sources.csv_io import export_tables_csv as export
 from churnlens.sources.model_registry import load_model, ModelRegistry, reload_model as reload
 from churnlens.sources.schemas import BASE_TABLES
 from churnlens.sources.score_store import ScoreStore
-from churnlens.sources.tables import read_base_tables, read_table, table_path
+from churnlens.sources.tables import read_base_tables, read_table, table_path, stream_source
 from churnlens.streaming.feature_mart import event_stream, StreamingFeatureMart
 from churnlens.streaming.score_requests import request_stream, RequestServer
 
@@ -221,10 +221,10 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_fraction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly 1% of transaction rows, each physical row a separate item."""
-    txns = read_table(spark, data_dir, "txns")
-    items = txns.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return sampling.exact_fraction_sample(items, 0.01, ["_file", "_row"], seed=42)
+    """Exactly 1% of transaction rows, copies of a row being separate items;
+    the sample does not depend on how the table is stored."""
+    return sampling.exact_fraction_sample(sampling.numbered_rows(read_table(spark, data_dir, "txns")), 0.01,
+                                          ["_row", "_copy"], seed=42)
 
 
 def weighted_key_draw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +268,8 @@ def apply_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_registry(spark: SparkSession, data_dir: str):
     """The run registry kept for a data folder under the checkpoint root."""
 
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    folder = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
     return ModelRegistry(spark, stable_folder(spark, "registry", digest))
 
 
@@ -380,13 +381,22 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_root: str | None =
 
 # --- streams ------------------------------------------------------------------
 
-def stream_feature_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Consume the folder's transactions, logins and disputes as streams and
-    return the feature mart published after the last micro-batch."""
+#: Files of a stream that one micro-batch reads, at most.
+FILES_PER_BATCH = 256
+
+
+def stream_feature_mart(spark: SparkSession, data_dir: str, root: str | None = None,
+                        max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """Consume the folder's transactions, logins and disputes as streams, at
+    most ``max_files`` files of each in a micro-batch, and return the feature
+    mart published after the last one."""
     root = root or new_job_folder(spark, "stream-mart")
     mart = StreamingFeatureMart(spark, root, read_table(spark, data_dir, "customers"),
                                 read_table(spark, data_dir, "accounts"))
-    streams = {t: event_stream(spark, data_dir, t, file_glob=f"{t}.parquet") for t in ("txns", "sessions", "disputes")}
+    streams = {}
+    for t in ("txns", "sessions", "disputes"):
+        folder, pattern = stream_source(spark, data_dir, t)
+        streams[t] = event_stream(spark, folder, t, file_glob=pattern, max_files=max_files)
     query = mart.start(streams, f"{root}/checkpoint", availableNow=True)
     query.awaitTermination()
     if query.exception() is not None:
@@ -395,7 +405,7 @@ def stream_feature_mart(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None = None,
-                          experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+                          experiment: str = DEFAULT_EXPERIMENT, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Serve the folder's scoring requests as a stream against the latest
     model, applying write-backs to a score table that starts from the
     folder's score log; returns one result row per distinct request."""
@@ -406,8 +416,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None =
     model = serving_model(spark, data_dir, experiment)
     store = ScoreStore(spark, f"{root}/scores", [table_path(data_dir, "score_log")])
     server = RequestServer(spark, root, model_registry(spark, data_dir), experiment, mart, store, window.as_of, model)
-    query = server.start(request_stream(spark, data_dir, "score_requests.parquet"), f"{root}/checkpoint",
-                         availableNow=True)
+    folder, pattern = stream_source(spark, data_dir, "score_requests")
+    query = server.start(request_stream(spark, folder, pattern, max_files), f"{root}/checkpoint", availableNow=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -28,6 +28,8 @@ def bucket_count(n_rows: int, minimum: int = DEFAULT_BUCKETS) -> int:
 def _bucket_by_bounds(df: DataFrame, col: str, bounds: Sequence[float], out: str) -> DataFrame:
     """Add ``out``: index of the half-open range of ``bounds`` holding ``col``
     (a JVM-side binary search by MLlib's ``Bucketizer``)."""
+    if not bounds:
+        return df.withColumn(out, F.lit(0))
     splits = [-math.inf, *bounds, math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=col, outputCol=out, handleInvalid="keep").transform(df)
     return bucketed.withColumn(out, F.col(out).cast("int"))

@@ -44,7 +44,8 @@ def outreach_list(scores: DataFrame, customers: DataFrame, k: int = 100) -> Data
 
 
 def threshold_impact(scores: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
-    """Flagged count and share for each candidate threshold (inclusive).
+    """Flagged count and share for each candidate threshold (inclusive; no
+    scores: a null share).
 
     All thresholds are counted in a single pass over the scores.
     """
@@ -57,7 +58,7 @@ def threshold_impact(scores: DataFrame, thresholds: Sequence[float] = THRESHOLDS
     return rows.select(
         F.element_at(th, F.col("i") + 1).alias("threshold"),
         F.col("flagged").cast("bigint").alias("flagged"),
-        (F.col("flagged") / F.col("n")).alias("flagged_share"),
+        F.try_divide("flagged", "n").alias("flagged_share"),
     )
 
 

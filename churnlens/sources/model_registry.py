@@ -100,7 +100,7 @@ def reload_model(runs: DataFrame, experiment: str, current: LoadedModel | None,
         return current, {**keep, "error": "no_runs"}
     candidate = rows[0]
     if current is not None and current.run_id == candidate["run_id"]:
-        return current, {**keep, "error": None}
+        return current, {**keep, "reloaded": True, "error": None}
     try:
         model = load_model(candidate, base)
     except Exception:
@@ -112,7 +112,3 @@ def reload_model(runs: DataFrame, experiment: str, current: LoadedModel | None,
 def utc_now() -> dt.datetime:
     """Wall-clock time in UTC without a zone, microsecond precision."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
-def runs_at_or_after(runs: DataFrame, start: dt.datetime) -> DataFrame:
-    return runs.where(F.col("start_time") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))

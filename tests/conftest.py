@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 
 from churnlens.session import build_session
 
@@ -13,10 +14,10 @@ from churnlens.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    # Tests run on one machine; a checkpoint folder is set only when none is configured.
+    if not SparkConf().get("spark.checkpoint.dir"):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="churnlens-ckpt-")
     session = build_session("local[8]", "churnlens-tests", conf)
-    # Tests run on one machine; set a checkpoint folder only when none is configured.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="churnlens-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

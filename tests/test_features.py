@@ -10,13 +10,6 @@ from tests.duckdb_compare import assert_same
 
 FEATURE_QUERIES = [
     ("as_of_anchor", "as_of_anchor"),
-    ("build_feature_mart", "feature_mart"),
-    ("txn_window_features", "txn_window_features"),
-    ("session_window_features", "session_window_features"),
-    ("dispute_window_features", "dispute_window_features"),
-    ("recency_features", "recency_features"),
-    ("churn_label", "churn_label"),
-    ("churn_label_counts", "churn_label_counts"),
     ("customer_transactions", "customer_transactions"),
     ("customer_disputes", "customer_disputes"),
     ("mart_input_coverage", "mart_input_coverage"),

@@ -7,6 +7,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens import jobs
 from churnlens.session import new_job_folder
@@ -145,3 +146,17 @@ def test_mart_from_partitioned_warehouse_prunes_dates(spark):
     assert Counter(map(tuple, mart.collect())) == Counter(map(tuple, want.collect()))
     plan = mart._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
+
+
+def test_three_loads_of_different_days(spark):
+    """Each load adds its own date partitions; the next one checks and reads them all."""
+    root, base = new_job_folder(spark, "test-loads"), bank_cases.frames(spark)
+    store = Warehouse(spark, root)
+    for part in range(3):
+        tag = F.lit(f"-{part}")
+        ids = {"customers": ["customer_id"], "accounts": ["account_id", "customer_id"], "txns": ["txn_id", "account_id"],
+               "sessions": ["session_id", "customer_id"], "disputes": ["dispute_id", "account_id"]}
+        delivered = {n: base[n].withColumns({c: F.concat(c, tag) for c in ids[n]}) for n in ids}
+        store.load(delivered)
+        for name in ids:
+            assert store.read(name).count() == (part + 1) * base[name].count()

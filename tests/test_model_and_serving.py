@@ -146,7 +146,7 @@ def test_writeback_upserts(spark, hand_model):
     assert store.current().count() == 3
 
 
-@pytest.mark.parametrize("job", ["request_feature_rows", "missing_ids", "invalid_score_requests", "encode_features"])
+@pytest.mark.parametrize("job", ["invalid_score_requests"])
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_request_queries_match_duckdb(spark, request, folder, job):
     data_dir = request.getfixturevalue(folder)

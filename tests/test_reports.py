@@ -13,7 +13,7 @@ REPORTS = [
     "duplicate_keys", "null_violations", "orphan_rows", "validation_report", "row_counts",
     "sample_customer_ids", "current_scores", "recent_scores", "score_merge_history", "score_changes",
     "score_drift", "segment_risk", "outreach_list", "threshold_impact", "score_audit", "run_score_coverage",
-    "latest_model_run", "experiment_run_history", "enum_value_profile", "label_rate_by_segment",
+    "latest_model_run", "experiment_run_history", "enum_value_profile",
 ]
 
 

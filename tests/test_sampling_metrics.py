@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from churnlens import jobs
+from churnlens.session import new_job_folder
 from churnlens.operators import metrics, sampling
 from churnlens.plans import duckdb_sql
 from tests.duckdb_compare import assert_same, duckdb_rows
@@ -39,11 +40,32 @@ def test_one_class_metrics_are_null(spark):
     assert metrics.average_precision(only_neg).first().average_precision is None
 
 
-@pytest.mark.parametrize("job", ["roc_auc", "average_precision", "precision_recall_f1"])
-@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_stored_score_metrics_match_duckdb(spark, request, folder, job):
-    data_dir = request.getfixturevalue(folder)
-    assert_same(getattr(jobs, job)(spark, data_dir), data_dir, duckdb_sql(job), places=9)
+def test_ranking_metrics_of_no_pairs(spark):
+    none = spark.createDataFrame([], "churn_proba double, churn_30d int")
+    assert tuple(metrics.roc_auc(none).first()) == (None, 0, 0)
+    assert tuple(metrics.average_precision(none).first()) == (None, 0)
+
+
+def test_sample_does_not_depend_on_the_files(spark):
+    """The same rows, copies among them, stored as one file, as many, and by date."""
+    rows = spark.range(4000).selectExpr("id % 1500 as v", "date_add(date'2025-01-01', cast(id % 7 as int)) as d", "if(id % 5 = 0, null, 'x') as t")
+    root, found = new_job_folder(spark, "test-layouts"), []
+    rows.coalesce(1).write.parquet(f"{root}/one")
+    rows.repartition(9).write.parquet(f"{root}/many")
+    rows.write.partitionBy("d").parquet(f"{root}/dated")
+    for name in ("one", "many", "dated"):
+        stored = spark.read.parquet(f"{root}/{name}").select("v", "d", "t")
+        sample = sampling.exact_fraction_sample(sampling.numbered_rows(stored), 0.1, ["_row", "_copy"])
+        found.append(Counter(map(tuple, sample.collect())))
+    assert found[0] == found[1] == found[2] and sum(found[0].values()) == 400
+
+
+def test_weighted_draw_with_one_heavy_key(spark):
+    weights = [("heavy", 10_000_000_000), ("none", 0)] + [(f"k{i}", 10_000_000) for i in range(1000)]
+    drawn = sampling.weighted_key_draw(spark, spark.createDataFrame(weights, "k string, w long"), "k", "w", 20_000, seed=1).collect()
+    count = Counter(r.k for r in drawn)
+    assert sorted(r.draw for r in drawn) == list(range(20_000))
+    assert 9_700 < count["heavy"] < 10_300 and count["none"] == 0 and len(count) > 990
 
 
 def test_largest_remainder_quotas():

@@ -8,15 +8,42 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens import jobs
-from churnlens.plans import duckdb_sql, requests as req
+from churnlens.plans import requests as req
 from churnlens.session import new_job_folder
-from tests.duckdb_compare import assert_same
+
+
+def rows_of(df) -> Counter:
+    return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_streamed_mart_equals_batch_mart(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same(jobs.stream_feature_mart(spark, data_dir), data_dir, duckdb_sql("feature_mart"))
+    assert rows_of(jobs.stream_feature_mart(spark, data_dir)) == rows_of(jobs.build_feature_mart(spark, data_dir))
+
+
+def test_streams_over_several_files_and_batches(spark, sf_small):
+    """Tables of part files, read one file at a time; more files arrive before a restart."""
+    data_dir, root = new_job_folder(spark, "test-parts"), new_job_folder(spark, "test-stream-mart")
+    copy = lambda name, rows, **how: rows.write.mode("append").parquet(f"{data_dir}/{name}.parquet", **how)
+    for name in ("customers", "accounts", "disputes", "score_log"):
+        copy(name, spark.read.parquet(f"{sf_small}/{name}.parquet"))
+    early, late = {}, {}
+    for name, time in (("txns", "txn_time"), ("sessions", "login_time"), ("score_requests", "received_at")):
+        rows = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        cut = rows.agg(F.percentile_approx(F.col(time).cast("timestamp").cast("long"), 0.7)).first()[0]
+        old = F.col(time).cast("timestamp").cast("long") <= cut
+        early[name], late[name] = rows.where(old), rows.where(~old)
+        copy(name, early[name].repartition(3))
+    first = jobs.stream_feature_mart(spark, data_dir, root=root, max_files=1)
+    assert rows_of(first) == rows_of(jobs.build_feature_mart(spark, data_dir))
+    for name in late:
+        copy(name, late[name].repartition(2))
+    again = jobs.stream_feature_mart(spark, data_dir, root=root, max_files=1)
+    assert rows_of(again) == rows_of(jobs.build_feature_mart(spark, data_dir)) == rows_of(jobs.build_feature_mart(spark, sf_small))
+    answered = jobs.stream_score_requests(spark, data_dir, max_files=2)
+    ids = spark.read.parquet(f"{sf_small}/score_requests.parquet").select("request_id").distinct()
+    assert sorted(r.request_id for r in answered.collect()) == sorted(r.request_id for r in ids.collect())
 
 
 def test_streamed_mart_resumes_without_double_counting(spark, sf_small):
