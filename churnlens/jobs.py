@@ -352,24 +352,19 @@ def invalid_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- loading and exchange ---------------------------------------------------
 
-def _load(spark: SparkSession, data_dir: str, replace: bool, warehouse_root: str | None) -> DataFrame:
-    root = warehouse_root or new_job_folder(spark, "warehouse")
-    try:
-        load = wh.refresh_base_tables if replace else wh.load_base_tables
-        return load(spark, data_dir, root)
-    except wh.LoadRejected as rejected:
-        return rejected.report
-
-
 def load_base_tables(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Append the folder's five base tables to a warehouse, all or nothing;
-    returns rows read, violations and whether the load was published."""
-    return _load(spark, data_dir, False, warehouse_root)
+    """Append the folder's five base tables to a warehouse, all or nothing.
+
+    Returns rows read and violations per table; raises ``LoadRejected`` when
+    a row breaks a check.  Without ``warehouse_root`` the tables go to the
+    folder "warehouse" that all jobs share.
+    """
+    return wh.load_base_tables(spark, data_dir, warehouse_root or stable_folder(spark, "warehouse"))
 
 
 def refresh_base_tables(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Replace a warehouse's base tables by the folder's, all or nothing."""
-    return _load(spark, data_dir, True, warehouse_root)
+    """Replace a warehouse's base tables by the folder's, all or nothing; as ``load_base_tables``."""
+    return wh.refresh_base_tables(spark, data_dir, warehouse_root or stable_folder(spark, "warehouse"))
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -106,7 +106,9 @@ def test_resolved_defaults_only_when_absent(spark):
 
 
 def test_dirty_delivery_is_rejected(spark, sf_small):
-    report = jobs.load_base_tables(spark, sf_small).collect()
+    with pytest.raises(LoadRejected) as rejected:
+        jobs.load_base_tables(spark, sf_small, new_job_folder(spark, "test-wh"))
+    report = rejected.value.report.collect()
     assert len(report) == 5 and not any(r.loaded for r in report)
 
 
@@ -117,7 +119,11 @@ def test_load_and_export_reports_match_duckdb(spark, request, folder, job, sql):
     from churnlens.plans import duckdb_sql
     from tests.duckdb_compare import assert_same
     data_dir = request.getfixturevalue(folder)
-    assert_same(getattr(jobs, job)(spark, data_dir), data_dir, duckdb_sql(sql))
+    try:
+        report = getattr(jobs, job)(spark, data_dir, new_job_folder(spark, "test-load"))
+    except LoadRejected as rejected:
+        report = rejected.report
+    assert_same(report, data_dir, duckdb_sql(sql))
 
 
 def test_manifest_commit_skips_an_uncommitted_attempt(spark):
