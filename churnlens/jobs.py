@@ -24,6 +24,7 @@ from churnlens.plans import (
     serving,
     training,
     validation,
+    sizing,
 )
 from churnlens.session import cut_lineage, new_job_folder, stable_folder
 from churnlens.sources import warehouse as wh
@@ -31,7 +32,7 @@ from churnlens.sources.csv_io import export_tables_csv as export
 from churnlens.sources.model_registry import load_model, ModelRegistry, reload_model as reload
 from churnlens.sources.schemas import BASE_TABLES
 from churnlens.sources.score_store import ScoreStore
-from churnlens.sources.tables import read_base_tables, read_table, table_path, stream_source
+from churnlens.sources.tables import read_base_tables, read_table, stream_source, table_path
 from churnlens.streaming.feature_mart import event_stream, StreamingFeatureMart
 from churnlens.streaming.score_requests import request_stream, RequestServer
 
@@ -437,3 +438,18 @@ def build_feature_mart_from_warehouse(spark: SparkSession, warehouse_root: str)
     tables = wh.Warehouse(spark, warehouse_root).read_all(with_event_date=True)
     return feat.build_feature_mart(feat.BankTables(*(tables[n] for n in
                                                      ("customers", "accounts", "txns", "sessions", "disputes"))))
+
+
+def forward_churn_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inactivity in the last 30 days of the data, a label that features known before them can predict."""
+    return feat.forward_churn_label(bank_tables(spark, data_dir))
+
+
+def request_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late scoring requests arrive and how often they are delivered again, per endpoint."""
+    return sizing.request_delivery_lag(read_table(spark, data_dir, "score_requests"))
+
+
+def hot_account_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and customers with at least 1% of the transactions, logins or disputes."""
+    return sizing.hot_account_report(*(read_table(spark, data_dir, t) for t in ("accounts", "txns", "sessions", "disputes")))

@@ -325,3 +325,21 @@ def label_rate_by_segment(mart: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("churn_30d") == 1).alias("churned"),
     ).withColumn("churn_rate", F.col("churned") / F.col("customers"))
+
+
+def forward_churn_label(tables: BankTables, days: int = WINDOW_DAYS) -> DataFrame:
+    """Inactivity in the ``days`` after an anchor that lies ``days`` before the latest transaction.
+
+    One row per customer that existed at the anchor.  Features of the mart at
+    the anchor don't contain what this label is made of.
+    """
+    last = as_of_value(tables.txns)
+    if last is None:
+        return tables.customers.sparkSession.createDataFrame([], "customer_id string, anchor timestamp_ntz, churn_next_30d int")
+    anchor, end = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (last - dt.timedelta(days=days), last))
+    txns = tables.txns.where((F.col("txn_time") > anchor) & (F.col("txn_time") <= end) & (F.col("status") == SUCCESS))
+    logins = tables.sessions.where((F.col("login_time") > anchor) & (F.col("login_time") <= end) & F.col("success"))
+    active = (txns.select("account_id").distinct().join(_owners(tables.accounts), "account_id").select("customer_id")
+              .union(logins.select("customer_id")).distinct().withColumn("_active", F.lit(1)))
+    return (tables.customers.where(F.col("created_at") <= anchor).select("customer_id").join(active, "customer_id", "left")
+            .select("customer_id", anchor.alias("anchor"), F.col("_active").isNull().cast("int").alias("churn_next_30d")))
