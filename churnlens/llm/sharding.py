@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from churnlens.llm.batches import stored
 
@@ -37,7 +37,12 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text
     buckets = int(total // (shards * bucket_bytes)) + 1
     scattered = rows.select("*", shard_of(F.col(key), shards, seed).alias("shard"),
                             F.pmod(F.xxhash64(F.lit(~seed), key, text), F.lit(buckets)).cast("int").alias("_bucket"))
-    schema = StructType([*scattered.schema.fields, StructField("_place", LongType())])
+    # Where each bucket begins is known before the texts move; the join and the grouping then share one shuffle.
+    before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = scattered.groupBy("shard", "_bucket").count().select(
+        "shard", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    placed = scattered.join(starts, ["shard", "_bucket"]).select(*scattered.columns, "_start")
+    schema = StructType([*placed.schema.fields, StructField("slot", LongType())])
 
     def shuffle(group: pa.Table) -> pa.Table:
         shard, bucket = group.column("shard")[0].as_py(), group.column("_bucket")[0].as_py()
@@ -45,11 +50,8 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text
         start = pc.sort_indices(group.select([key, text]), sort_keys=[(key, "ascending"), (text, "ascending")]).to_numpy()
         place = np.empty(len(start), np.int64)
         place[start] = np.random.default_rng([seed, shard, bucket]).permutation(len(start))
-        return group.append_column("_place", pa.array(place)).take(pa.array(np.argsort(place)))
+        slot = place + group.column("_start")[0].as_py()
+        return group.append_column("slot", pa.array(slot)).take(pa.array(np.argsort(place)))
 
-    written = stored(scattered.groupBy("shard", "_bucket").applyInArrow(shuffle, schema), "shards")
-    sizes = written.groupBy("shard", "_bucket").count()
-    before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    return (written.join(starts, ["shard", "_bucket"])
-            .select(*rows.columns, F.col("shard").cast(IntegerType()), (F.col("_start") + F.col("_place")).alias("slot")))
+    written = stored(placed.groupBy("shard", "_bucket").applyInArrow(shuffle, schema), "shards")
+    return written.select(*rows.columns, "shard", "slot")
