@@ -32,7 +32,7 @@ def hot_account_report(accounts: DataFrame, txns: DataFrame, sessions: DataFrame
     row by then.  Rows without a key, or whose account has no known owner,
     count under a null key.
     """
-    owners = accounts.select("account_id", F.col("customer_id").alias("key_value"))
+    owners = accounts.select("account_id", F.col("customer_id").alias("key_value")).distinct()
     counts = []
     for name, table in (("txns", txns), ("disputes", disputes)):
         per_account = table.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
