@@ -96,7 +96,7 @@ class PerfectHash:
 
 
 class Vocabulary(dict):
-    """Token ids of a pre-token, found on first use and remembered."""
+    """Token ids of a pre-token (as the bytes of 32-bit numbers), found on first use and remembered."""
 
     def __init__(self, ranks: dict[bytes, int], whole: PerfectHash | None = None):
         super().__init__()
@@ -104,15 +104,16 @@ class Vocabulary(dict):
             raise ValueError("the vocabulary lacks single bytes")
         self.ranks, self.tokens, self.ids = ranks, list(ranks), list(ranks.values())
         self.whole = whole or PerfectHash(self.tokens)
-        self.bytes_of = {i: t for t, i in ranks.items()}
+        by_id = dict(zip(self.ids, self.tokens))
+        self.bytes_of = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
 
     def __reduce__(self):
         return Vocabulary, (self.ranks, self.whole)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         key = piece.encode()
         i = self.whole.index(key)
-        ids = (self.ids[i],) if self.tokens[i] == key else tuple(self.merged(key))
+        ids = array("i", [self.ids[i]] if self.tokens[i] == key else self.merged(key)).tobytes()
         if len(self) < REMEMBERED and len(key) < 64:
             self[piece] = ids
         return ids
@@ -140,15 +141,20 @@ class Vocabulary(dict):
         return [ranks[p] for p in part if p is not None]
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
-        ids, ends = array("i"), [0]
-        for text in texts:
-            ids.extend(itertools.chain.from_iterable(map(self.__getitem__, split(text or ""))))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
+        found = [b"".join(map(self.__getitem__, split(text or ""))) for text in texts]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        values, ends = ids.flatten().to_pylist(), np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
-        return pa.array([b"".join(map(self.bytes_of.__getitem__, values[a:b])) for a, b in zip(ends, ends[1:])], pa.binary())
+        """The texts' bytes: those of all their tokens in a row, cut where the lists end."""
+        tokens = self.bytes_of.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        _, places, data = tokens.buffers()
+        cuts = np.frombuffer(places, np.int64)[tokens.offset + ends]
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(cuts), data]).cast(pa.binary())
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
