@@ -183,9 +183,18 @@ def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- run registry ---------------------------------------------------------
 
-def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each experiment's latest run, the one whose model scoring loads."""
-    return runs.latest_runs(read_table(spark, data_dir, "model_runs"))
+def latest_model_run(spark: SparkSession, data_dir: str, experiment: str | None = None) -> DataFrame:
+    """Each experiment's latest run, the one whose model scoring loads.
+
+    Asking for one ``experiment`` raises ``LookupError`` when it has no runs.
+    """
+    table = read_table(spark, data_dir, "model_runs")
+    if experiment is None:
+        return runs.latest_runs(table)
+    latest = runs.latest_run(table, experiment)
+    if latest.isEmpty():
+        raise LookupError(f"{experiment} has no runs")
+    return latest
 
 
 def experiment_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,12 +289,10 @@ def train_churn_model(spark: SparkSession, data_dir: str, experiment: str = DEFA
 
 
 def serving_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT):
-    """The latest model of the experiment; trains one first when none exists."""
-    registry = model_registry(spark, data_dir)
-    run = registry.latest(experiment)
-    if run is None or run["model_path"] is None:
-        train_churn_model(spark, data_dir, experiment)
-        run = registry.latest(experiment)
+    """The latest model of the experiment; raises ``NoModelError`` when it has no runs."""
+    run = model_registry(spark, data_dir).latest(experiment)
+    if run is None:
+        raise serving.NoModelError(f"{experiment} has no runs: train a model first")
     return load_model(run)
 
 
@@ -302,15 +309,28 @@ def reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- scoring ----------------------------------------------------------------
 
-def score_customer(spark: SparkSession, data_dir: str, customer_id: str, threshold: float | None = None) -> DataFrame:
+def _requested_mart(spark: SparkSession, data_dir: str, customer_ids) -> tuple[DataFrame, feat.TrailingWindow]:
+    """The mart rows of the ids (all when None), built from their own events only, and the window."""
+    tables = bank_tables(spark, data_dir)
+    window = feat.trailing_window(tables.txns)
+    if customer_ids is not None:
+        tables = feat.tables_of_customers(tables, serving.distinct_ids(spark, customer_ids))
+    return feat.build_feature_mart(tables, window), window
+
+
+def score_customer(spark: SparkSession, data_dir: str, customer_id: str, threshold: float | None = None,
+                   experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Score one customer with the latest model."""
-    return serving.score_customer(serving_model(spark, data_dir), _mart(spark, data_dir), customer_id, threshold)
+    model = serving_model(spark, data_dir, experiment)
+    return serving.score_customer(model, _requested_mart(spark, data_dir, [str(customer_id)])[0], customer_id, threshold)
 
 
-def score_batch(spark: SparkSession, data_dir: str, customer_ids, threshold: float | None = None):
+def score_batch(spark: SparkSession, data_dir: str, customer_ids, threshold: float | None = None,
+                experiment: str = DEFAULT_EXPERIMENT):
     """Score a list of customers with the latest model; returns a BatchResult
     (results and the unmatched ids in request order)."""
-    return serving.score_batch(serving_model(spark, data_dir), _mart(spark, data_dir), customer_ids, threshold)
+    model = serving_model(spark, data_dir, experiment)
+    return serving.score_batch(model, _requested_mart(spark, data_dir, customer_ids)[0], customer_ids, threshold)
 
 
 def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,13 +339,11 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_writeback(spark: SparkSession, data_dir: str, customer_ids, threshold: float | None = None,
-                    store_root: str | None = None):
+                    store_root: str | None = None, experiment: str = DEFAULT_EXPERIMENT):
     """Score the ids and upsert them into a score table that starts from the
     folder's score log; returns (table after the write, status)."""
-    tables = bank_tables(spark, data_dir)
-    model = serving_model(spark, data_dir)
-    window = feat.trailing_window(tables.txns)
-    mart = feat.build_feature_mart(tables, window)
+    model = serving_model(spark, data_dir, experiment)
+    mart, window = _requested_mart(spark, data_dir, customer_ids)
     store = ScoreStore(spark, store_root or new_job_folder(spark, "scores"), [table_path(data_dir, "score_log")])
     return serving.score_writeback(model, mart, customer_ids, store, window.as_of, threshold)
 

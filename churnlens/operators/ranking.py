@@ -110,10 +110,9 @@ def lowest_k_flags(df: DataFrame, group_col: str | None, u_col: str, quotas: dic
         take = F.when(F.col("_lk_g") == F.lit(g), F.lit(r)).otherwise(take)
     rank = F.row_number().over(Window.partitionBy("_lk_g", "_lk_b").orderBy(u_col, *tiebreak))
     flagged = with_b.withColumn("_lk_cut", cut_b).withColumn("_lk_take", take)
-    selected = (F.when(F.col("_lk_b") < F.col("_lk_cut"), F.lit(True))
-                .when(F.col("_lk_b") > F.col("_lk_cut"), F.lit(False))
-                .otherwise(rank <= F.col("_lk_take")))
-    return flagged.withColumn("_selected", selected).drop("_lk_g", "_lk_b", "_lk_cut", "_lk_take")
+    edge = flagged.where(F.col("_lk_b") == F.col("_lk_cut")).withColumn("_selected", rank <= F.col("_lk_take"))
+    clear = flagged.where(F.col("_lk_b") != F.col("_lk_cut")).withColumn("_selected", F.col("_lk_b") < F.col("_lk_cut"))
+    return clear.unionByName(edge).drop("_lk_g", "_lk_b", "_lk_cut", "_lk_take")
 
 
 def lowest_k(df: DataFrame, u_col: str, k: int, *, tiebreak: Sequence[str] = (),

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from churnlens.functions.timecols import TrailingWindow, days_between
 from churnlens.operators.joins import split_hot_join
+from churnlens.session import new_job_folder
 
 WINDOW_DAYS = 30
 NO_EVENT_DAYS = 999.0  # recency given when the window holds no successful event
@@ -82,6 +83,23 @@ def trailing_window(txns: DataFrame, days: int = WINDOW_DAYS) -> TrailingWindow:
     return TrailingWindow(as_of_value(txns), days)
 
 
+def tables_of_customers(tables: BankTables, ids: DataFrame) -> BankTables:
+    """The rows that the features of the customers in ``ids`` (customer_id) are made of.
+
+    The customers' accounts are looked up and stored first, so the planner knows
+    their size: it broadcasts a few, and no other account's transactions or
+    disputes are shuffled or aggregated.
+    """
+    spark, folder = ids.sparkSession, new_job_folder(ids.sparkSession, "requested-accounts")
+    tables.accounts.join(ids, "customer_id", "left_semi").write.parquet(folder)
+    accounts = spark.read.parquet(folder)
+    own = accounts.select("account_id")
+    return BankTables(tables.customers.join(ids, "customer_id", "left_semi"), accounts,
+                      tables.txns.join(own, "account_id", "left_semi"),
+                      tables.sessions.join(ids, "customer_id", "left_semi"),
+                      tables.disputes.join(own, "account_id", "left_semi"))
+
+
 def _owners(accounts: DataFrame) -> DataFrame:
     """account_id → customer_id for accounts that name an owner."""
     return accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id")

@@ -62,6 +62,11 @@ class ModelRegistry:
         return rows[0] if rows else None
 
 
+def run_of_id(registry: ModelRegistry, run_id: str) -> Row:
+    """The registered run with this id."""
+    return registry.runs().where(F.col("run_id") == run_id).first()
+
+
 def resolve_path(model_path: str, base: str | None) -> str:
     if base and "://" not in model_path and not model_path.startswith("/"):
         return f"{base.rstrip('/')}/{model_path}"

@@ -14,12 +14,14 @@ Each micro-batch (``foreachBatch``) is handled as set-based DataFrame work:
    matched ids and unmatched positions;
 5. write-back requests are applied to the score table in received_at order
    (ties by request_id): each gets its own, increasing ``created_at``, so the
-   latest request wins for every customer.
+   latest request wins for every customer.  A request that arrives in a later
+   micro-batch than a newer one leaves the customers of the newer one alone.
 
 Sink writes are keyed by the batch id: results, per-id scores and missing ids
 of a batch are committed together (``BatchSink``), and the score-table append
 is skipped when its batch part is already committed, so a batch replayed
-after a failure is applied exactly once.  Nothing is overwritten or deleted.
+after a failure is applied exactly once, and answered with the model that its
+stored scores came from.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -27,15 +29,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.timecols import ntz_literal
+from churnlens.operators.ranking import running_totals
 from churnlens.plans.requests import violations
-from churnlens.plans.serving import write_time
+from churnlens.plans.serving import NoModelError, write_time
 from churnlens.plans.training import DEFAULT_THRESHOLD, class1_probability
-from churnlens.sources.model_registry import LoadedModel, ModelRegistry, load_model
+from churnlens.sources.model_registry import LoadedModel, ModelRegistry, load_model, run_of_id
 from churnlens.sources.schemas import SCORE_REQUESTS
 from churnlens.sources.score_store import ScoreStore
 from churnlens.sources.versioned import BatchSink
@@ -106,7 +109,13 @@ class RequestServer:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.sinks.committed(batch_id):
             return  # a replay of a batch whose answers are already published
-        self.maybe_reload()
+        stored_run = self.store.run_of(self._part(batch_id))
+        if stored_run is None:
+            self.maybe_reload()
+        elif self.model is None or self.model.run_id != stored_run:
+            self.model = load_model(run_of_id(self.registry, stored_run))
+        if self.model is None:
+            raise NoModelError(f"{self.experiment} has no model to serve")
         reqs = batch.dropDuplicates(["request_id"])
         answered = self._answered()
         if answered is not None:
@@ -114,11 +123,11 @@ class RequestServer:
         reqs = reqs.withColumn("reasons", violations(F.col("customer_ids"), F.col("threshold"), F.col("endpoint")))
         reqs = reqs.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._answer(reqs, batch_id)
+            self._answer(reqs, batch_id, stored_run)
         finally:
             reqs.unpersist()
 
-    def _answer(self, reqs: DataFrame, batch_id: int) -> None:
+    def _answer(self, reqs: DataFrame, batch_id: int, stored_run: str | None) -> None:
         run_id = self.model.run_id
         valid = reqs.where(F.size("reasons") == 0)
         positions = valid.select("request_id", "endpoint", "received_at", "threshold",
@@ -151,24 +160,49 @@ class RequestServer:
                   .dropDuplicates(["request_id", "customer_id"]))
         missing = looked_up.where(F.col("churn_proba").isNull()).select(
             "request_id", F.col("position").cast("int").alias("position"), "customer_id")
-        self._write_back(scores.where(F.col("endpoint") == "writeback"), batch_id)
+        if stored_run is None:
+            self._write_back(scores.where(F.col("endpoint") == "writeback"), batch_id)
         # Committed last and together: this is what marks the requests as answered.
-        self.sinks.write({"results": results, "scores": scores.drop("received_at"), "missing": missing}, batch_id)
+        self.sinks.write({"results": results, "scores": scores, "missing": missing}, batch_id)
         looked_up.unpersist()
 
     def _write_back(self, rows: DataFrame, batch_id: int) -> None:
-        part = f"stream-batch-{batch_id}"
-        if self.store.has_part(part):
-            return
+        first = rows.agg(F.min("received_at")).first()[0]
+        if first is None:
+            return  # no write-back in this batch
         if self.as_of is None:
-            return
-        order = (rows.select("request_id", "received_at").distinct()
-                 .withColumn("seq", F.row_number().over(Window.orderBy("received_at", "request_id"))))
+            raise RuntimeError("as_of is null: there are no transactions; nothing written")
+        rows = self._without_superseded(rows, first)
+        requests = rows.select("request_id", "received_at").distinct().select(
+            "request_id", F.unix_micros(F.col("received_at").cast("timestamp")).alias("at"), F.lit(1).alias("seq"))
+        order = running_totals(requests, "at", ["seq"], tiebreak=["request_id"], prefix="up_to_").select(
+            "request_id", F.col("up_to_seq").alias("seq"))
         base = write_time(self.store)
         stamped = rows.join(order.select("request_id", "seq"), "request_id").select(
             "customer_id", ntz_literal(self.as_of).alias("as_of"), "model_run_id", "churn_proba", "churn_pred",
             "threshold", F.timestamp_add("MICROSECOND", F.col("seq") - 1, ntz_literal(base)).alias("created_at"))
-        self.store.append(stamped, part=part)
+        stamped = stamped.persist(StorageLevel.MEMORY_AND_DISK)
+        if not stamped.isEmpty():
+            self.store.append(stamped, part=self._part(batch_id))
+        stamped.unpersist()
+
+    def _without_superseded(self, rows: DataFrame, first: dt.datetime) -> DataFrame:
+        """``rows`` without customers that an earlier batch wrote for a newer request.
+
+        Only answers to requests received since ``first``, the oldest of this batch, can be newer.
+        """
+        done = self.scores()
+        if done is None:
+            return rows
+        newest = (done.where((F.col("endpoint") == "writeback") & (F.col("received_at") >= ntz_literal(first)))
+                  .groupBy("customer_id").agg(F.max(F.struct("received_at", "request_id")).alias("_newest")))
+        own = F.struct("received_at", "request_id")
+        return (rows.join(newest, "customer_id", "left")
+                .where(F.col("_newest").isNull() | (own > F.col("_newest"))).drop("_newest"))
+
+    @staticmethod
+    def _part(batch_id: int) -> str:
+        return f"stream-batch-{batch_id}"
 
     def start(self, requests: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
         writer = requests.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

@@ -160,3 +160,16 @@ def test_reload_keeps_current_model_when_load_fails(spark, sf_small, hand_model)
     assert kept is model and status["error"] == "load_failed" and status["loaded_run_id"] == model.run_id
     kept, status = reload_model(runs, "no_such_experiment", model)
     assert kept is model and status["error"] == "no_runs"
+
+
+def test_scoring_without_a_model_is_an_error(spark, sf_small):
+    with pytest.raises(serving.NoModelError):
+        jobs.score_batch(spark, sf_small, ["c_01"], experiment="never trained")
+    with pytest.raises(LookupError):
+        jobs.latest_model_run(spark, sf_small, "never trained")
+
+
+def test_fit_that_does_not_converge_is_an_error(spark):
+    df = spark.createDataFrame([([float(i)], int(i > 3 or i == 1)) for i in range(8)], "f array<double>, y int")
+    with pytest.raises(RuntimeError, match="converge"):
+        fit_logistic(df, "f", "y", max_iter=1)

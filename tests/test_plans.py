@@ -15,7 +15,7 @@ JOBS = [
     "score_merge_history", "score_changes", "score_drift", "segment_risk", "outreach_list", "threshold_impact",
     "score_audit", "run_score_coverage", "score_percentiles", "latest_model_run", "experiment_run_history",
     "roc_auc", "average_precision", "precision_recall_f1", "stratified_split", "exact_fraction_sample",
-    "weighted_key_draw", "encode_features", "apply_churn_model", "score_all_customers",
+    "weighted_key_draw", "encode_features", "apply_churn_model",
     "request_feature_rows", "missing_ids", "invalid_score_requests", "enum_value_profile", "label_rate_by_segment",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -54,3 +54,15 @@ def test_requested_ids_reach_the_customer_scans(spark, sf_small):
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "customer_id" in line]
     # customers, accounts and sessions are each read with the id filter.
     assert len([s for s in scans if "customer_id#" in s and " IN (c_a,c_b)" in s]) >= 3, scans
+
+
+def test_events_of_other_accounts_are_dropped_before_the_aggregate(spark, sf_small):
+    ids = [r.customer_id for r in jobs.sample_customer_ids(spark, sf_small).collect()]
+    mart, _ = jobs._requested_mart(spark, sf_small, ids)
+    lines = _plan(mart).split("\n")
+    # Above the transaction scan comes a broadcast semi-join, and no shuffle in between.
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "/txns.parquet" in line)
+    above = next(line for line in reversed(lines[:scan]) if "Join" in line or "Exchange" in line)
+    assert "BroadcastHashJoin" in above and "LeftSemi" in above
+    whole = {r.customer_id: r for r in jobs.build_feature_mart(spark, sf_small).collect()}
+    assert sorted(mart.collect()) == sorted(whole[i] for i in ids)

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnlens import jobs
-from churnlens.plans import requests as req
+from churnlens.plans import features as feat, requests as req
 from churnlens.session import new_job_folder
+from churnlens.sources.schemas import SCORE_REQUESTS
+from churnlens.sources.score_store import ScoreStore
+from churnlens.streaming.score_requests import RequestServer
+
+
+def train_once(spark, data_dir):
+    if jobs.model_registry(spark, data_dir).latest(jobs.DEFAULT_EXPERIMENT) is None:
+        jobs.train_churn_model(spark, data_dir)
 
 
 def rows_of(df) -> Counter:
@@ -41,6 +50,7 @@ def test_streams_over_several_files_and_batches(spark, sf_small):
         copy(name, late[name].repartition(2))
     again = jobs.stream_feature_mart(spark, data_dir, root=root, max_files=1)
     assert rows_of(again) == rows_of(jobs.build_feature_mart(spark, data_dir)) == rows_of(jobs.build_feature_mart(spark, sf_small))
+    train_once(spark, data_dir)
     answered = jobs.stream_score_requests(spark, data_dir, max_files=2)
     ids = spark.read.parquet(f"{sf_small}/score_requests.parquet").select("request_id").distinct()
     assert sorted(r.request_id for r in answered.collect()) == sorted(r.request_id for r in ids.collect())
@@ -56,6 +66,7 @@ def test_streamed_mart_resumes_without_double_counting(spark, sf_small):
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_request_stream_matches_batch_rules(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
+    train_once(spark, data_dir)
     got = {r.request_id: r for r in jobs.stream_score_requests(spark, data_dir).collect()}
     requests = spark.read.parquet(f"{data_dir}/score_requests.parquet")
     distinct = req.distinct_requests(requests).collect()
@@ -78,6 +89,7 @@ def test_request_stream_matches_batch_rules(spark, request, folder):
 
 
 def test_request_stream_restart_answers_each_request_once(spark, sf_small):
+    train_once(spark, sf_small)
     root = new_job_folder(spark, "test-stream-requests")
     first = jobs.stream_score_requests(spark, sf_small, root=root).collect()
     again = jobs.stream_score_requests(spark, sf_small, root=root).collect()
@@ -85,3 +97,30 @@ def test_request_stream_restart_answers_each_request_once(spark, sf_small):
     writebacks = spark.read.parquet(f"{root}/scores/data/score_log/stream-batch-*")
     assert writebacks.select("created_at").distinct().count() == sum(
         1 for r in first if r.endpoint == "writeback" and r.status == "ok")
+
+
+def test_write_backs_apply_in_order_of_receipt_across_batches(spark, sf_small):
+    """Two made-up requests for one customer; the older one arrives in a later micro-batch."""
+    train_once(spark, sf_small)
+    tables = jobs.bank_tables(spark, sf_small)
+    window = feat.trailing_window(tables.txns)
+    mart = feat.build_feature_mart(tables, window).limit(5).cache()
+    one, two = (r.customer_id for r in mart.take(2))
+    root = new_job_folder(spark, "test-order")
+    store = ScoreStore(spark, f"{root}/scores")
+    server = RequestServer(spark, root, jobs.model_registry(spark, sf_small), jobs.DEFAULT_EXPERIMENT, mart, store, window.as_of)
+
+    def request(number, ids, minute, threshold):
+        at = dt.datetime(2024, 5, 1, 12, minute)
+        row = {"request_id": number, "endpoint": "writeback", "customer_ids": ids, "threshold": threshold, "sent_at": at, "received_at": at}
+        return spark.createDataFrame([tuple(row.get(f.name) for f in SCORE_REQUESTS)], SCORE_REQUESTS)
+
+    server.process(request(2, [one], 30, 0.2), 0)
+    server.process(request(1, [one, two], 10, 0.1), 1)
+    server.process(request(1, [one, two], 10, 0.1), 1)  # a replay
+    server.process(request(3, [two], 40, 0.3), 2)
+    assert {r.customer_id: r.threshold for r in store.current().collect()} == {one: 0.2, two: 0.3}
+    assert store.log().count() == 3
+    server.as_of = None
+    with pytest.raises(RuntimeError, match="as_of is null"):
+        server.process(request(4, [two], 50, 0.3), 3)
