@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.batches import slices
@@ -46,12 +47,32 @@ def inside(ends: np.ndarray, length: int) -> np.ndarray:
     return np.repeat(ends, size) - np.arange(ends[-1] if len(ends) else 0) >= length
 
 
+def run_ends(flag: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last entries of the runs of ``flag``; ``linked`` says which entries may go on with the one before."""
+    more = flag & linked & np.concatenate([[False], flag[:-1]])
+    return np.flatnonzero(flag & ~more), np.flatnonzero(flag & ~np.append(more[1:], False))
+
+
+def covered(first: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in a run of ``n`` places from ``first`` on."""
+    return np.cumsum(np.bincount(first, minlength=size + 1) - np.bincount(first + n, minlength=size + 1))[:size] > 0
+
+
+def alive_places(part: pa.RecordBatch, begin: np.ndarray, size: int) -> np.ndarray:
+    """Which places of a batch's texts, put end to end, ``repeated_anchors`` names; text i starts at ``begin[i]``."""
+    at = part.column("anchors")
+    first = np.repeat(begin, pc.list_value_length(at).to_numpy()) + at.flatten().to_numpy()
+    return covered(first, part.column("sizes").flatten().to_numpy(), size)
+
+
 def repeated_anchors(docs: DataFrame, units: Callable, window: int, piece: int) -> DataFrame:
-    """(key, anchors): places in each text of ``docs`` (key, text) whose anchor piece occurs again.
+    """(key, anchors, sizes): where the texts of ``docs`` (key, text) have anchors whose piece occurs again.
 
+    All anchors in the ``sizes[i]`` places from ``anchors[i]`` on do.
     ``units(texts, piece)`` gives the texts' piece hashes and ends, in words or
-    bytes.  Repeats within a batch are settled there and all but one are dealt
-    out freely, so a passage that most documents hold does not pile up.
+    bytes.  Repeats within a batch are settled there.  All but one of them are
+    dealt out freely, a row for each run, so a passage that most documents hold
+    does not pile up.
     """
     def run(batches):
         for batch in batches:
@@ -66,15 +87,27 @@ def repeated_anchors(docs: DataFrame, units: Callable, window: int, piece: int)
                 _, first, inverse, count = np.unique(found, return_index=True, return_inverse=True, return_counts=True)
                 known = count[inverse] > 1
                 spare = known & (first[inverse] != np.arange(len(at)))
-                found[spare] = mixed(key[spare].view(np.uint64) + at[spare].astype(np.uint64))
-                place = at - np.concatenate([[0], ends])[text]
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(key), pa.array(place.astype(np.int32)), pa.array(known)],
-                                                 names=["piece", "key", "at", "known"])
-
-    found = docs.select("key", "text").mapInArrow(run, "piece long, key long, at int, known boolean")
-    again = F.count("*").over(Window.partitionBy("piece")) > 1
-    return (found.select("key", "at", (F.col("known") | again).alias("again")).where("again")
-            .groupBy("key").agg(F.collect_list("at").alias("anchors")))
+                first, last = run_ends(spare, np.diff(text, prepend=-1) == 0)
+                found[first] = mixed(key[first].view(np.uint64) + at[first].astype(np.uint64))
+                size = known.astype(np.int32)
+                size[first] = at[last] - at[first] + 1
+                place = (at - np.concatenate([[0], ends])[text]).astype(np.int32)
+                spare[first] = False
+                yield pa.RecordBatch.from_arrays([pa.array(c[~spare]) for c in (found.view(np.int64), key, place, size)],
+                                                 names=["piece", "key", "at", "size"])
+
+    found = docs.select("key", "text").mapInArrow(run, "piece long, key long, at int, size int")
+    return settled_runs(found, F.count("*").over(Window.partitionBy("piece")) > 1, "anchors", "sizes")
+
+
+def settled_runs(found: DataFrame, again: Column, at: str, size: str) -> DataFrame:
+    """(key, ``at``, ``size``): for each key, the runs of ``found`` (key, at, size).
+
+    Rows of size 0 are single places that count only where ``again`` holds.
+    """
+    runs = found.select("key", "at", F.when(again, F.greatest("size", F.lit(1))).otherwise(F.col("size")).alias("size"))
+    # Both lists of a group are filled row by row, so they have the same order.
+    return runs.where("size > 0").groupBy("key").agg(F.collect_list("at").alias(at), F.collect_list("size").alias(size))
 
 
 def keyed(docs: DataFrame) -> DataFrame:

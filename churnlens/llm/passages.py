@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.anchors import STEP, inside, keyed, mixed, repeated_anchors, window_anchors
+from churnlens.llm.anchors import STEP, alive_places, covered, inside, keyed, mixed, repeated_anchors, run_ends, settled_runs, window_anchors
 from churnlens.llm.batches import slices
 
 
@@ -49,9 +49,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
             for part in slices(batch, "text", STEP):
                 pieces, ends = word_windows(part.column("text"), half)
                 begin = np.concatenate([[0], ends])[:-1]
-                alive = np.zeros(len(pieces) + words, bool)
-                places = part.column("anchors")
-                alive[np.repeat(begin, pc.list_value_length(places).to_numpy()) + places.flatten().to_numpy()] = True
+                alive = alive_places(part, begin, len(pieces) + words)
                 anchors = window_anchors(pieces, words - half + 1)
                 at = np.flatnonzero(alive[anchors] & inside(ends, words)[:len(anchors)])
                 # The full window is its first and its last half.
@@ -62,31 +60,32 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
                 least = np.full(inverse.max(initial=-1) + 1, np.iinfo(np.int64).max)
                 np.minimum.at(least, inverse, doc)
                 known = least[inverse] < doc
-                found[known] = mixed(key[known].view(np.uint64) + at[known].astype(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(key), pa.array(doc), pa.array((at - begin[text]).astype(np.int32)),
-                                                  pa.array(known)], names=["found", "key", "doc", "at", "known"])
+                first, last = run_ends(known, (np.diff(at, prepend=-2) == 1) & (np.diff(text, prepend=-1) == 0))
+                found[first] = mixed(key[first].view(np.uint64) + at[first].astype(np.uint64))
+                size = np.zeros(len(at), np.int32)
+                size[first] = last - first + 1
+                place = (at - begin[text]).astype(np.int32)
+                known[first] = False
+                yield pa.RecordBatch.from_arrays([pa.array(c[~known]) for c in (found.view(np.int64), key, doc, place, size)],
+                                                 names=["found", "key", "doc", "at", "size"])
 
-    found = docs.join(again, "key").mapInArrow(windows, "found long, key long, doc long, at int, known boolean")
-    earlier = F.min("doc").over(Window.partitionBy("found")) < F.col("doc")
-    starts = (found.select("key", "at", (F.col("known") | earlier).alias("gone")).where("gone")
-              .groupBy("key").agg(F.collect_list("at").alias("starts")))
+    found = docs.join(again, "key").mapInArrow(windows, "found long, key long, doc long, at int, size int")
+    starts = settled_runs(found, F.min("doc").over(Window.partitionBy("found")) < F.col("doc"), "starts", "sizes")
 
     def cut(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for text, at in zip(part.column("text").to_pylist(), part.column("starts")):
+                for text, at, size in zip(part.column("text").to_pylist(), part.column("starts"), part.column("sizes")):
                     own = (text or "").encode().split()
                     n = len(own)
                     if at.is_valid:
-                        steps, at = np.zeros(n + 1, np.int64), at.values.to_numpy()
-                        np.add.at(steps, at, 1)
-                        np.add.at(steps, at + words, -1)
-                        own = [own[i] for i in np.flatnonzero(np.cumsum(steps)[:n] == 0)]
+                        gone = covered(at.values.to_numpy(), size.values.to_numpy() + words - 1, n)
+                        own = [own[i] for i in np.flatnonzero(~gone)]
                     rows.append((n, n - len(own), b" ".join(own)))
-                total, gone, kept = zip(*rows)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+                total, removed, kept = zip(*rows)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                                                  names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return docs.join(starts, "key", "left").select("doc_id", "text", "starts").mapInArrow(
+    return docs.join(starts, "key", "left").select("doc_id", "text", "starts", "sizes").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string")

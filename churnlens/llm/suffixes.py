@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.anchors import STEP, inside, keyed, mixed, repeated_anchors, window_anchors
+from churnlens.llm.anchors import STEP, alive_places, inside, keyed, mixed, repeated_anchors, window_anchors
 from churnlens.llm.batches import slices
 
 PIECE = 32
@@ -124,9 +124,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
             for part in slices(batch, "text", STEP):
                 pieces, ends = byte_pieces(part.column("text"), PIECE)
                 begin, data = np.concatenate([[0], ends])[:-1], _joined(part.column("text")).tobytes()
-                alive = np.zeros(len(pieces) + length, bool)
-                places = part.column("anchors")
-                alive[np.repeat(begin, pc.list_value_length(places).to_numpy()) + places.flatten().to_numpy()] = True
+                alive = alive_places(part, begin, len(pieces) + length)
                 anchors = window_anchors(pieces, span)
                 at = np.flatnonzero(alive[anchors] & inside(ends, length)[:len(anchors)])
                 if not len(at):
