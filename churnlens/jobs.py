@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import metrics, sampling
 from churnlens.plans import (
     features as feat,
+    history,
     monitoring,
     requests,
     runs,
@@ -27,7 +28,7 @@ from churnlens.plans import (
     sizing,
 )
 from churnlens.session import cut_lineage, new_job_folder, stable_folder
-from churnlens.sources import warehouse as wh
+from churnlens.sources import quarantine, warehouse as wh
 from churnlens.sources.csv_io import export_tables_csv as export
 from churnlens.sources.model_registry import load_model, ModelRegistry, reload_model as reload
 from churnlens.sources.schemas import BASE_TABLES
@@ -386,6 +387,11 @@ def refresh_base_tables(spark: SparkSession, data_dir: str, warehouse_root: str
     return wh.refresh_base_tables(spark, data_dir, warehouse_root or stable_folder(spark, "warehouse"))
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Replace a warehouse's base tables by the folder's good rows and set the others aside, with their reasons."""
+    return quarantine.load_with_quarantine(spark, data_dir, warehouse_root or stable_folder(spark, "warehouse"))
+
+
 def export_tables_csv(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Export the five base tables as headed CSV, one folder per table."""
     out_root = out_root or new_job_folder(spark, "export")
@@ -471,3 +477,28 @@ def request_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_account_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts and customers with at least 1% of the transactions, logins or disputes."""
     return sizing.hot_account_report(*(read_table(spark, data_dir, t) for t in ("accounts", "txns", "sessions", "disputes")))
+
+
+# --- looking back and ahead -------------------------------------------------------
+
+def feature_mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature mart every 30 days back, each row with the inactivity that followed."""
+    return history.feature_mart_history(bank_tables(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the distribution of each feature moved in the last 30 days."""
+    tables = bank_tables(spark, data_dir)
+    return history.feature_drift(history.feature_mart_history(tables, [1]), history.feature_mart_history(tables, [0]))
+
+
+def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each past write-back of scores against what its customers did in the next 30 days."""
+    return history.score_backtest(read_table(spark, data_dir, "score_log"), bank_tables(spark, data_dir))
+
+
+def forecast_churn(spark: SparkSession, data_dir: str, experiment: str = "churn_forecast", threshold: float = 0.5) -> DataFrame:
+    """Who will be inactive in the next 30 days, by a model trained on the last 30."""
+    tables = bank_tables(spark, data_dir)
+    past, now = (history.feature_mart_history(tables, [k]) for k in (1, 0))
+    return training.forecast_churn(spark, past, now.drop(history.LABEL), history.LABEL, model_registry(spark, data_dir), experiment, threshold)

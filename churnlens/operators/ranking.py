@@ -25,7 +25,7 @@ def bucket_count(n_rows: int, minimum: int = DEFAULT_BUCKETS) -> int:
     return max(minimum, math.ceil(n_rows / ROWS_PER_BUCKET))
 
 
-def _bucket_by_bounds(df: DataFrame, col: str, bounds: Sequence[float], out: str) -> DataFrame:
+def bucket_by_bounds(df: DataFrame, col: str, bounds: Sequence[float], out: str) -> DataFrame:
     """Add ``out``: index of the half-open range of ``bounds`` holding ``col``
     (a JVM-side binary search by MLlib's ``Bucketizer``)."""
     if not bounds:
@@ -37,8 +37,9 @@ def _bucket_by_bounds(df: DataFrame, col: str, bounds: Sequence[float], out: str
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], *, descending: bool = False,
                    tiebreak: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                   prefix: str = "cum_") -> DataFrame:
-    """Add inclusive running sums of ``sum_cols`` in the order of ``order_col``.
+                   prefix: str = "cum_", by: Sequence[str] = ()) -> DataFrame:
+    """Add inclusive running sums of ``sum_cols`` in the order of ``order_col``,
+    separately for each value of the ``by`` columns (which hold no nulls).
 
     ``order_col`` must be numeric.  Bucket bounds come from approximate
     quantiles, so buckets stay balanced even when values crowd together; the
@@ -50,15 +51,15 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], *, de
     keyed = df.withColumn("_rt_key", key.cast("double"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(b for b in keyed.approxQuantile("_rt_key", probs, 1.0 / (4 * buckets)) if b is not None))
-    keyed = _bucket_by_bounds(keyed, "_rt_key", bounds, "_rt_bucket")
-    totals = keyed.groupBy("_rt_bucket").agg(*[F.sum(c).alias(f"_rt_tot_{c}") for c in sum_cols])
-    # At most ``buckets`` rows: a global frame and a broadcast are bounded by that parameter.
-    before = Window.orderBy("_rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_rt_bucket", *[
+    keyed = bucket_by_bounds(keyed, "_rt_key", bounds, "_rt_bucket")
+    totals = keyed.groupBy(*by, "_rt_bucket").agg(*[F.sum(c).alias(f"_rt_tot_{c}") for c in sum_cols])
+    # At most ``buckets`` rows for each group: a frame over them is bounded by that parameter, and so is a broadcast of one group.
+    before = Window.partitionBy(*by).orderBy("_rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_rt_bucket", *[
         F.coalesce(F.sum(f"_rt_tot_{c}").over(before), F.lit(0)).alias(f"_rt_off_{c}") for c in sum_cols])
-    within = Window.partitionBy("_rt_bucket").orderBy("_rt_key", *tiebreak).rowsBetween(
+    within = Window.partitionBy(*by, "_rt_bucket").orderBy("_rt_key", *tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = keyed.join(F.broadcast(offsets), "_rt_bucket")
+    out = keyed.join(offsets if by else F.broadcast(offsets), [*by, "_rt_bucket"])
     for c in sum_cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_rt_off_{c}") + F.sum(c).over(within))
     return out.drop("_rt_key", "_rt_bucket", *[f"_rt_off_{c}" for c in sum_cols])

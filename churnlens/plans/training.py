@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import metrics, sampling
 from churnlens.operators.encoding import FeatureEncoder
 from churnlens.operators.logistic import LogisticFit, fit_logistic
-from churnlens.plans.features import NUMERIC_FEATURES, WINDOW_DAYS
+from churnlens.plans.features import WINDOW_DAYS
 from churnlens.session import cut_lineage
 from churnlens.sources.model_registry import ModelRegistry, utc_now
 
@@ -35,7 +35,9 @@ PROBA = "churn_proba"
 
 
 def fit_encoder(rows: DataFrame) -> FeatureEncoder:
-    return FeatureEncoder.fit(rows, CATEGORICAL, NUMERIC_FEATURES)
+    """Every column is an input but the customer's id, the anchor and the label."""
+    numeric = [c for c in rows.columns if c not in (*CATEGORICAL, "customer_id", "anchor", LABEL)]
+    return FeatureEncoder.fit(rows, CATEGORICAL, numeric)
 
 
 def encode_features(mart: DataFrame, encoder: FeatureEncoder | None = None) -> DataFrame:
@@ -141,3 +143,14 @@ def train_churn_model(spark: SparkSession, mart: DataFrame, registry: ModelRegis
         "roc_auc double, pr_auc double, precision_at_0_5 double, recall_at_0_5 double, f1_at_0_5 double")
 
 
+def forecast_churn(spark: SparkSession, past: DataFrame, now: DataFrame, label: str, registry: ModelRegistry, experiment: str,
+                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Train on ``past`` and the inactivity that followed it, then score ``now``.
+
+    Both are feature marts with an ``anchor``; ``label`` is the column of
+    ``past`` to foretell.
+    """
+    run = train_churn_model(spark, past.withColumnRenamed(label, LABEL), registry, experiment).first()
+    model = PipelineModel.load(registry.model_dir(experiment, run["run_id"]))
+    return class1_probability(model, now).select(
+        "customer_id", F.col("anchor").alias("as_of"), PROBA, decide(PROBA, threshold).alias("churn_pred"), F.lit(run["run_id"]).alias("model_run_id"))
