@@ -17,8 +17,11 @@ KINDS = ("assign", "access", "hex", "password")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Places where a value is a credential: after its name, or before the host of an address.
-CONTEXT = re.compile(r"""(?:(?:password|passwd|passphrase|pwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?|://[^\s:/@]+:)([^\s"'@,;]{6,128})""", re.I | re.A)
+#: Values of credentials.  After a name they go to the closing quote, or else to white space (separators at
+#: the end don't count); in an address, to the @ before the host.
+CONTEXT = re.compile(r"""(?:password|passwd|passphrase|pwd|secret|token|api_?key)["']?\x20*[:=]\x20*(?:
+    "((?:\\.|[^"\\\n]){6,})"(?!\w) | '((?:\\.|[^'\\\n]){6,})'(?!\w) | ["']?+((?:[^\s"']|["'](?=\w)){6,})(?<![,;]))
+    | ://[^\s:/@]+:(?:(?!\d{1,5}\b)((?:(?!://)[^\s@]){6,})(?=@) | ([^\s"'@,;]{6,}))""", re.I | re.A | re.X)
 CUES = ("passw", "passp", "pwd", "secret", "token", "api_key", "apikey", "://")
 
 #: Common passwords and words in them, most used first; a word's place is its guess cost.
@@ -35,9 +38,8 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[1
 LEET = str.maketrans("013457@$", "oleastas")
 
 
-@lru_cache(100_000)
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` takes.
+def guess_cost(value: str, enough: float = float("inf")) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` takes; ``enough`` if it is sure to reach that.
 
     best[i] is the least cost of the first i characters.  The last segment is
     a word (its place in WORDS, more if capitals or digits stand for letters),
@@ -51,7 +53,11 @@ def guess_cost(value: str) -> float:
     def reach(end: int, cost: float) -> None:
         best[end] = min(best[end], cost)
 
+    run = 0
     for i, c in enumerate(value):
+        # No segment of several characters ends further ahead at a lower cost.
+        if i % 16 == 15 and min(best[i:i + 11]) >= enough:
+            return enough
         so_far = best[i]
         reach(i + 1, so_far + log10(10 if c.isdigit() else 26 if c.islower() or c.isupper() else 33))
         so_far += 0.5
@@ -63,7 +69,10 @@ def guess_cost(value: str) -> float:
                 reach(j, so_far + log10(40 * (j - i)))
         if c.isdigit() and (date := DATE.match(value, i)):
             reach(date.end(), so_far + log10(365 * 100 if date.end() - i > 4 else 100))
-        j = i + 1
+        if c != value[run]:
+            run = i
+        # Deep in a run of one character, a repeat from its start on costs less than a new one.
+        j = i + 1 if i - run <= LONGEST else n
         while j < n and value[j] == c:
             j += 1
             if j - i >= 3:
@@ -71,12 +80,18 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
+@lru_cache(100_000)
+def _cost_of_short(value: str, enough: float) -> float:
+    return guess_cost(value, enough)
+
+
 def secret_spans(text: str | None, min_cost: float = 9.0) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then kind; positions in code points.
 
     assign: values of 12 or more characters after a credential's name; access:
     cloud access keys; hex: 16 or more hex digits; password: values in a
-    credential's place, not found as assign, that take over 10^min_cost guesses.
+    credential's place that take over 10^min_cost guesses, or that go on after
+    their assign span.
     """
     if not text:
         return []
@@ -86,10 +101,13 @@ def secret_spans(text: str | None, min_cost: float = 9.0) -> list[tuple[int, int
     lower = text.lower()
     if any(cue in lower for cue in CUES):
         assigned = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-        covered = {at for start, end, _ in assigned for at in range(start, end)}
+        covered = {at: end for start, end, _ in assigned for at in range(start, end)}
         found += assigned
-        found += [(*m.span(1), "password") for m in CONTEXT.finditer(text)
-                  if m.start(1) not in covered and guess_cost(m[1]) >= min_cost]
+        for m in CONTEXT.finditer(text):
+            (start, end), value = m.span(m.lastindex), m[m.lastindex]
+            cost = _cost_of_short if len(value) <= 128 else guess_cost
+            if end > covered[start] if start in covered else cost(value, min_cost) >= min_cost:
+                found.append((start, end, "password"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
