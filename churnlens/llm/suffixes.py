@@ -3,7 +3,8 @@
 Places are sorted by the text that follows them, and neighbours in that order
 are compared.  Only text around repeated anchors is sorted.  It is dealt to
 buckets by anchor, so that equal strings share a bucket, and each bucket's
-suffixes are put in order by the difference-cover algorithm.
+suffixes are put in order by the difference-cover algorithm.  Strings around an
+anchor that would fill a bucket by itself are dealt out one by one, by content.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from churnlens.llm.batches import slices
 PIECE = 32
 #: Corpus bytes for each bucket; what repeats of them is sorted at a time.
 BUCKET_BYTES = 2 << 20
+#: Crowded anchors are found in every SAMPLE-th block of BLOCK characters; only the dealing depends on it.
+SAMPLE, BLOCK = 16, 1 << 16
 
 
 def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
@@ -80,6 +83,42 @@ def _joined(texts: pa.Array) -> np.ndarray:
     return np.frombuffer("".join(t or "" for t in texts.to_pylist()).encode(), np.uint8)
 
 
+def _runs(anchors: np.ndarray, at: np.ndarray, alone: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """First and last places of the runs of windows ``at`` with the same anchor; those marked ``alone`` are runs of one."""
+    # One text's runs don't reach the next.
+    new = np.flatnonzero((np.diff(anchors[at], prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1) | alone)
+    return at[new], at[np.append(new[1:], len(at)) - 1]
+
+
+def crowded_anchors(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
+    """Anchor pieces whose text fills a bucket by itself, and the bytes of all their windows taken singly."""
+    sample, block, bound = SAMPLE, BLOCK, BUCKET_BYTES
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text", STEP * sample):
+                keys, texts = part.column("key").to_pylist(), part.column("text").to_pylist()
+                blocks = pa.array([t[b:b + block] for k, t in zip(keys, texts) if t for b in range(k % sample * block, len(t), sample * block)], pa.string())
+                pieces, ends = byte_pieces(blocks, PIECE)
+                if len(pieces) < length - PIECE + 1:
+                    continue
+                anchors, data = window_anchors(pieces, length - PIECE + 1), _joined(blocks).tobytes()
+                at = np.flatnonzero(inside(ends, length)[:len(anchors)])
+                if not len(at):
+                    continue
+                start, last = _runs(anchors, at)
+                distinct = {data[a:b + length]: i for i, (a, b) in enumerate(zip(start.tolist(), last.tolist()))}
+                one = np.fromiter(distinct.values(), np.int64)
+                found, inverse = np.unique(pieces[anchors[start[one]]], return_inverse=True)
+                n = np.bincount(inverse, last[one] - start[one] + 1).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(n + np.bincount(inverse) * (length - 1))],
+                                                 names=["piece", "n", "size"])
+
+    sizes = docs.select("key", "text").mapInArrow(run, "piece long, n long, size long").groupBy("piece").agg(F.sum("n").alias("n"), F.sum("size").alias("size"))
+    found = sizes.where(F.col("size") * sample > bound).select("piece", "n").toArrow()
+    return np.sort(found.column("piece").to_numpy().view(np.uint64)), sum(found.column("n").to_pylist()) * sample * length
+
+
 def _with_partner(rows: list[tuple[int, bytes]], length: int) -> list[tuple[int, bytes]]:
     """Those of ``rows`` (row, segment) whose anchor piece another one has; only they can share a string."""
     if len(rows) < 2:
@@ -105,19 +144,18 @@ def _repeats(places: np.ndarray, ranks: np.ndarray, text: np.ndarray, length: in
     return group
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
+def dealt_segments(docs: DataFrame, length: int) -> DataFrame:
+    """(bucket, key, doc, at, n, segment): text of ``docs`` (key, doc_id, text) that may repeat.
 
-    A byte of the UTF-8 text goes if a string of ``length`` bytes that covers
-    it also starts earlier: in a document with a smaller doc_id (null ids count
-    as the largest), or further ahead in the same one.  ``kept`` is what is
-    left, as bytes, since a cut may fall inside a character.  Strings are
-    judged on the texts as they come in.
+    Each row stands for the ``n`` strings of ``length`` bytes from ``at`` on.
+    Equal strings share a bucket; where a string is known to go, there is no segment.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    docs, span = keyed(docs), length - PIECE + 1
-    buckets = int(total // BUCKET_BYTES) + 1
+    span = length - PIECE + 1
+    crowded, singly = crowded_anchors(docs, length)
+    buckets = int((total + singly) // BUCKET_BYTES) + 1
     again = repeated_anchors(docs, byte_pieces, length, PIECE)
+    shared = docs.sparkSession.sparkContext.broadcast(crowded)
 
     def segments(batches):
         for batch in batches:
@@ -129,21 +167,41 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                 at = np.flatnonzero(alive[anchors] & inside(ends, length)[:len(anchors)])
                 if not len(at):
                     continue
-                # Runs of windows with the same anchor; one text's runs don't reach the next.
-                new = np.flatnonzero((np.diff(anchors[at], prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
-                start, last = at[new], at[np.append(new[1:], len(at)) - 1]
+                start, last = _runs(anchors, at, np.isin(pieces[anchors[at]], shared.value) if len(shared.value) else False)
                 text = np.searchsorted(ends, start, "right")
                 doc = pc.fill_null(part.column("doc_id"), np.iinfo(np.int64).max).to_numpy()[text]
                 key, place, seen, rows = part.column("key").to_numpy()[text], start - begin[text], {}, []
-                bucket = (pieces[anchors[start]] % np.uint64(buckets)).astype(np.int64)
-                for i in np.lexsort((place, doc)).tolist():
-                    segment = data[start[i]:last[i] + length]
+                dealt = pieces[anchors[start]]
+                alone = np.flatnonzero(np.isin(dealt, shared.value))
+                for offset in [*range(0, length - PIECE, PIECE), length - PIECE]:
+                    dealt[alone] = mixed(dealt[alone] * np.uint64(3) + pieces[start[alone] + offset])
+                bucket = (dealt % np.uint64(buckets)).astype(np.int64)
+                for i in np.lexsort((place, key, doc)).tolist():
+                    segment, n = data[start[i]:last[i] + length], last[i] - start[i] + 1
                     first = seen.setdefault(segment, i)
-                    known = doc[first] < doc[i] or key[first] == key[i] and place[first] < place[i]
-                    rows.append((int(key[i] % buckets) if known else bucket[i], key[i], doc[i], place[i], last[i] - start[i] + 1, None if known else segment))
+                    if not (doc[first] < doc[i] or key[first] == key[i] and place[first] < place[i]):
+                        rows.append((bucket[i], key[i], doc[i], place[i], n, segment))
+                    elif rows and rows[-1][5] is None and rows[-1][1] == key[i] and rows[-1][3] + rows[-1][4] == place[i]:
+                        rows[-1] = (*rows[-1][:4], rows[-1][4] + n, None)  # goes on with the run before
+                    else:
+                        rows.append((int(key[i] % buckets), key[i], doc[i], place[i], n, None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(),) * 5 + (pa.binary(),))],
                                                  names=["bucket", "key", "doc", "at", "n", "segment"])
 
+    return docs.join(again, "key").mapInArrow(segments, "bucket long, key long, doc long, at long, n long, segment binary")
+
+
+def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
+
+    A byte of the UTF-8 text goes if a string of ``length`` bytes that covers
+    it also starts earlier: in a document with a smaller doc_id (null ids count
+    as the largest), or further ahead in the same one.  ``kept`` is what is
+    left, as bytes, since a cut may fall inside a character.  Strings are
+    judged on the texts as they come in.
+    """
+    docs = keyed(docs)
+
     def compare(group: pa.Table) -> pa.Table:
         key, doc, at, n = (group.column(c).to_numpy() for c in ("key", "doc", "at", "n"))
         ends, found = at + n + length - 1, group.column("segment")
@@ -182,8 +240,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         columns = list(zip(*out)) or [()] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["key", "start", "end"])
 
-    found = docs.join(again, "key").mapInArrow(segments, "bucket long, key long, doc long, at long, n long, segment binary")
-    spans = (found.groupBy("bucket").applyInArrow(compare, "key long, start long, end long")
+    spans = (dealt_segments(docs, length).groupBy("bucket").applyInArrow(compare, "key long, start long, end long")
              .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     def cut(batches):

@@ -4,7 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from churnlens.llm import suffixes
+from churnlens.llm.anchors import keyed
 from churnlens.llm.passages import remove_repeated_passages
 from churnlens.llm.suffixes import remove_repeated_strings, suffix_ranks
 
@@ -35,8 +38,10 @@ def test_suffix_ranks_sort_all_suffixes():
         assert np.argsort(ranks).tolist() == sorted(range(n), key=lambda i: text[i:].tolist())
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_strings(spark, seed):
+@pytest.mark.parametrize("seed, bucket_bytes", [(1, suffixes.BUCKET_BYTES), (2, suffixes.BUCKET_BYTES), (1, 1000), (2, 1000)])
+def test_repeated_strings(spark, monkeypatch, seed, bucket_bytes):
+    monkeypatch.setattr(suffixes, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(suffixes, "SAMPLE", 1)
     rows, size = corpus(seed), 100
     first: dict[bytes, tuple] = {}
     for doc_id, text in rows:
@@ -57,6 +62,16 @@ def test_repeated_strings(spark, seed):
     assert sorted((order(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(want)
 
 
+def test_a_common_line_is_dealt_to_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "BUCKET_BYTES", 50_000)
+    rnd = random.Random(5)
+    text = lambda: "".join(rnd.choice("abcdefgh ") for _ in range(90))
+    rows = [(i, f"{text()}\nAll rights reserved by the authors of this page.\n{text()}") for i in range(4000)]
+    found = suffixes.dealt_segments(keyed(spark.createDataFrame(rows, SCHEMA)), 100)
+    sizes = [r.size for r in found.groupBy("bucket").agg(F.sum(F.octet_length("segment")).alias("size")).collect()]
+    assert sum(sizes) > 4000 * 168 and max(sizes) < 3 * 50_000
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_repeated_passages(spark, seed):
     rows, size = corpus(seed), 13
