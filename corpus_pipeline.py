@@ -21,21 +21,26 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality.good_documents(docs, read_table(spark, data_dir, "labels")).select(docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest doc_id.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of each row's own; stored, so that it stays the same."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
 
-    Of rows that repeat a doc_id, one stays.  Groups whose rows have no doc_id stay whole.
-    """
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(dropped, "doc_id", "left_anti")
-    return known.select(docs.columns).union(docs.where("doc_id is null"))
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one row of each near-duplicate group: one with the smallest doc_id, or without any if none has one."""
+    rows = _numbered(docs)
+    place = F.struct(F.isnull("doc_id").alias("unknown"), F.coalesce("doc_id", F.lit(0)).alias("id"), "_row")
+    groups = simhash.near_duplicates(rows.select(place.alias("doc_id"), "text"))
+    dropped = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = stored(decontamination.leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    leaks = decontamination.leaks(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    found = stored(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return rows.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
