@@ -3,10 +3,12 @@
 An item with a budget of e edits is split into e + 1 pieces: a copy within the
 budget leaves at least one piece untouched.  All pieces are searched at once,
 and around each hit Myers' bit-parallel algorithm measures the edit distance.
+Short items must stand in the text as they are, between word borders.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -18,6 +20,8 @@ from churnlens.llm.batches import slices
 
 #: Characters of items that are searched in one pass over the documents.
 PASS_CHARS = 8_000_000
+#: Word characters, but for scripts without blanks between words (such as Thai, Chinese and Japanese).
+IN_WORD = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
 
 def normal(text: str | None) -> str:
@@ -44,12 +48,17 @@ def nearest(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def between_words(text: str, start: int, end: int) -> bool:
+    """Does text[start:end] neither start nor end inside a word?"""
+    return not any(0 < at < len(text) and IN_WORD.match(text[at - 1]) and IN_WORD.match(text[at]) for at in (start, end))
+
+
 class Items:
     """Benchmark items with the automaton of all their pieces."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items, self.error_rate = items, error_rate
-        self.budget = [int(len(t) * error_rate) for _, t in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
+        self.items, self.error_rate, self.min_chars = items, error_rate, min_chars
+        self.budget = [int(len(t) * error_rate) if len(t) >= min_chars else 0 for _, t in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text) in enumerate(items):
             n = self.budget[k] + 1
@@ -62,7 +71,7 @@ class Items:
         self.found.make_automaton()
 
     def __reduce__(self):
-        return Items, (self.items, self.error_rate)
+        return Items, (self.items, self.error_rate, self.min_chars)
 
     def matches(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
         """(item_id, distance, start, end) of each item's best copy; positions in the normalised text, start rounded."""
@@ -70,6 +79,10 @@ class Items:
         for end, (size, places) in self.found.iter(text):
             for k, offset in places:
                 begin, slack = end + 1 - size - offset, self.budget[k]
+                if len(self.items[k][1]) < self.min_chars:
+                    if k not in best and between_words(text, begin, end + 1):
+                        best[k] = 0, begin, end + 1
+                    continue
                 if begin - tried.get(k, -2 * len(text) - 2) <= 0:
                     continue  # this stretch was measured from an earlier piece
                 pattern = self.items[k][1]
@@ -87,20 +100,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_c
 
     ``distance`` is the number of edits, at most ``error_rate`` of the item's
     length.  Case and runs of white space don't count.  Items of under
-    ``min_chars`` characters are too short to tell a copy from chance and are
-    left out, as are null ones; equal items are reported one by one.  The
+    ``min_chars`` characters count only where they stand unchanged between word
+    borders.  Null and blank items are left out; equal items are reported one by one.  The
     items are searched PASS_CHARS characters at a time, each time in all documents.
     """
-    items = benchmark.select("item_id", "text").where(F.length("text") >= min_chars)
+    items = benchmark.select("item_id", "text").where(F.length("text") > 0)
     passes = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS) + 1
     schema = "doc_id long, item_id long, distance int, start int, end int"
     found = None
     for i in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
-        wanted = [(r.item_id, t) for r in rows if len(t := normal(r.text)) >= min_chars]
+        wanted = [(r.item_id, t) for r in rows if (t := normal(r.text))]
         if not wanted:
             continue
-        shared = docs.sparkSession.sparkContext.broadcast(Items(wanted, error_rate))
+        shared = docs.sparkSession.sparkContext.broadcast(Items(wanted, error_rate, min_chars))
 
         def run(batches, shared=shared):
             for batch in batches:
