@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, credentials, decontamination, likelihood, nearest, passages, quality, sharding, simhash, suffixes
+from churnlens.llm import bpe, credentials, decontamination, html_text, likelihood, nearest, passages, quality, sharding, simhash, suffixes, whitening
 from churnlens.sources.tables import read_table
 
 
@@ -92,3 +92,20 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-likelihood of all documents; a seventh of them, by checksum of doc_id, is not learned from."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return likelihood.log_likelihoods(_documents(spark, data_dir), held_out)
+
+
+def _finite(vector: Column) -> Column:
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along the four directions of largest variance, in steps of 1/256 and scaled to variance one."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    steps = rows.where(_finite(F.col("vector"))).select("vec_id", F.transform("vector", lambda x: F.floor(x * 256)).alias("vector"))
+    return whitening.whiten(steps, 4).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other surroundings."""
+    pages = html_text.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
