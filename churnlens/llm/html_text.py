@@ -187,11 +187,11 @@ def main_blocks(page: str) -> list[str]:
         stretches = []
         for start, end in _stretches(lengths, surge, surge // 2):
             # Windows reach beyond the edges: short lines there, and headings of what follows, are not part of the text.
-            short = [lengths[i] <= surge // 2 and lines[i].block not in TEXT_BLOCKS for i in range(start, end)]
+            short = {i for i in range(start, end) if lengths[i] <= surge // 2 and lines[i].block not in TEXT_BLOCKS}
             last = end - 1
-            while start < last and short[start - end]:
+            while start < last and start in short:
                 start += 1
-            while start < last and (short[last - end] or re.match("h[1-6]", lines[last].block)):
+            while start < last and (last in short or re.match("h[1-6]", lines[last].block)):
                 last -= 1
             end = last + 1
             stretches.append((start, end))

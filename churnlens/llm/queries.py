@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, credentials, decontamination, html_text, likelihood, nearest, passages, quality, sharding, simhash, suffixes, whitening
+from churnlens.llm import alignment, bpe, credentials, decontamination, html_text, likelihood, nearest, passages, quality, sharding, simhash, suffixes, whitening
 from churnlens.sources.tables import read_table
 
 
@@ -109,3 +109,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and other surroundings."""
     pages = html_text.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common these links are."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    return alignment.align(_documents(spark, data_dir), rank_file("byte_bpe_50k.json"), rank_file("piece_bpe_32k.model"), digest).withColumnRenamed(
+        "groups", "groups_sha256")
