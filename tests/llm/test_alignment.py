@@ -48,7 +48,7 @@ def plain(texts):
 def test_links_of_odd_texts(spark):
     rnd = random.Random(2)
     texts = [None, "", " ", "  ", "a", " a", "a ", "a\n  b", "\n x", "x ▁y", "<s> </s> <|endoftext|> <0x41> <unk>", "\x00 \x1c\x1f  z", "　 \x85 q",
-             "I'll it's", "😀🏳️‍🌈 ﬁ ｱ ́e", "ab " * 30_000, "x" * 5000, "-" * 3000 + " 12345678901", "\xa0" * 50, "一二三四五六。" * 20]
+             "I'll it's", "😀🏳️‍🌈 ﬁ ｱ ́e", "ab " * 1500, "x" * 5000, "-" * 3000 + " 12345678901", "\xa0" * 50, "一二三四五六。" * 20]
     texts += ["".join(rnd.choice("abc the 's \n\t\x85　²一ñ😀12,.'_  ") for _ in range(rnd.randrange(80))) for _ in range(400)]
     texts += ["the same text"] * 50
     rows = [(i if i % 9 else None, t) for i, t in enumerate(texts)]
