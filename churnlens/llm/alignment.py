@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from churnlens.llm.batches import slices, stored
 
 #: Text bytes of a block (a single longer text is one), and the most documents that 16-bit places can name.
-BLOCK, PLACES = 12 << 20, 1 << 16
-#: Text bytes whose groups are written out at a time.
-STEP = 2 << 20
+BLOCK, PLACES = 8 << 20, 1 << 16
+#: Text bytes whose groups are written out at a time, and words that are encoded at a time.
+STEP, WORDS = 2 << 20, 20_000
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
 
@@ -49,6 +49,21 @@ def _ends(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)])
 
 
+def _encoded(encode: Callable[[list[str]], list[list[int]]], words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All words' ids in a row, and how many each word has."""
+    ids, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for start in range(0, len(words), WORDS):
+        found = encode(words[start:start + WORDS])
+        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter(itertools.chain.from_iterable(found), np.int64, int(sizes[-1].sum())))
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
+def _joined(strings: pa.LargeBinaryArray) -> np.ndarray:
+    ends = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset:][:len(strings) + 1]
+    return np.frombuffer(strings.buffers()[2], np.uint8)[ends[0]:ends[-1]] if len(strings) else np.zeros(0, np.uint8)
+
+
 def _places(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``sizes[i]`` successive numbers from ``first[i]`` on, for each i."""
     return np.arange(sizes.sum()) + np.repeat(first - _ends(sizes)[:-1], sizes)
@@ -95,18 +110,15 @@ class Tokenizers:
 
     def aligned(self, words: list[str]) -> Words:
         """Tokens, groups and links of each word, taken with a blank before it."""
-        found_a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        found_b = [ids or [self.blank] for ids in self.b.encode(words, num_threads=1)]
-        n_a, n_b = (np.fromiter(map(len, found), np.int64, len(words)) for found in (found_a, found_b))
-        a, b = (np.fromiter(itertools.chain.from_iterable(found), np.int64) for found in (found_a, found_b))
+        a, n_a = _encoded(lambda part: [e.ids for e in self.a.encode_batch_fast([" " + w for w in part], add_special_tokens=False)], words)
+        b, n_b = _encoded(lambda part: [ids or [self.blank] for ids in self.b.encode(part, num_threads=1)], words)
         bytes_a, bytes_b = self.bytes_a.take(pa.array(a)), self.bytes_b.take(pa.array(b))
         size_a, size_b = (pc.binary_length(found).to_numpy() for found in (bytes_a, bytes_b))
         total_a, total_b = (np.diff(_ends(size)[_ends(n)]) for size, n in ((size_a, n_a), (size_b, n_b)))
         # Words that the second tokenizer changes are left without tokens.
         valid = total_a == total_b
         keep_a, keep_b = np.repeat(valid, n_a), np.repeat(valid, n_b)
-        joined = [np.frombuffer(b"".join(found.filter(pa.array(keep)).to_pylist()), np.uint8) for found, keep in ((bytes_a, keep_a), (bytes_b, keep_b))]
-        differs = np.flatnonzero(joined[0] != joined[1])
+        differs = np.flatnonzero(_joined(bytes_a.filter(pa.array(keep_a))) != _joined(bytes_b.filter(pa.array(keep_b))))
         if len(differs):
             valid[np.flatnonzero(valid)[np.searchsorted(np.cumsum(total_a[valid]), differs, "right")]] = False
             keep_a, keep_b = np.repeat(valid, n_a), np.repeat(valid, n_b)
