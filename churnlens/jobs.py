@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import metrics, sampling
+from churnlens.operators import metrics, quality, sampling
 from churnlens.plans import (
     features as feat,
     history,
@@ -105,30 +105,30 @@ def _base(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated key values of each base table."""
-    return validation.duplicate_keys(_base(spark, data_dir))
+    return quality.duplicate_keys(_base(spark, data_dir))
 
 
 def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of every required column of the base tables."""
-    return validation.null_violations(_base(spark, data_dir))
+    return quality.null_violations(_base(spark, data_dir))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose reference names no parent row."""
-    return validation.orphan_rows(_base(spark, data_dir))
+    return quality.orphan_rows(_base(spark, data_dir))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per base table and rule: the basis for accepting a load."""
-    return validation.validation_report(_base(spark, data_dir))
+    return quality.validation_report(_base(spark, data_dir))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.row_counts(_base(spark, data_dir))
+    return quality.row_counts(_base(spark, data_dir))
 
 
 def sample_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.sample_customer_ids(read_table(spark, data_dir, "customers"))
+    return quality.sample_keys(read_table(spark, data_dir, "customers"), "customer_id")
 
 
 # --- score table and its reports -----------------------------------------

@@ -1,38 +1,11 @@
-"""Post-load checks of the five base tables: keys, required columns and
-references, the row counts and a quick sample of customer ids."""
+"""A profile of how the enumerated columns of the base tables are spelled."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-
-from churnlens.operators import quality
-
-
-def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return quality.duplicate_keys(tables)
-
-
-def null_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return quality.null_violations(tables)
-
-
-def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return quality.orphan_rows(tables)
-
-
-def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return quality.validation_report(tables)
-
-
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return quality.row_counts(tables)
-
-
-def sample_customer_ids(customers: DataFrame, k: int = 3) -> DataFrame:
-    return quality.sample_keys(customers, "customer_id", k)
-
+from pyspark.sql import functions as F
 
 # Canonical values of the enumerated text columns, as the tables document them.
 CANONICAL_VALUES = {
@@ -51,7 +24,6 @@ def enum_value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     variants, unknown codes, nulls), with how many rows carry each.  One
     aggregation per column; the number of distinct values is small.
     """
-    from pyspark.sql import functions as F
     parts = []
     for (table, column), allowed in CANONICAL_VALUES.items():
         counts = tables[table].groupBy(column).agg(F.count(F.lit(1)).alias("rows"))

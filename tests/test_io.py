@@ -166,3 +166,38 @@ def test_three_loads_of_different_days(spark):
         store.load(delivered)
         for name in ids:
             assert store.read(name).count() == (part + 1) * base[name].count()
+
+
+def test_appends_follow_the_delivery(spark):
+    """What a delivery brings is looked up in the warehouse; what it shares with it violates on both sides."""
+    root, base = new_job_folder(spark, "test-append"), bank_cases.frames(spark)
+    store = Warehouse(spark, root)
+    store.load(base)
+    nothing = {n: df.limit(0) for n, df in base.items()}
+    txn = base["txns"].limit(1)
+    new = txn.withColumn("txn_id", F.lit("t_new"))
+    assert {r.table_name: r.rows_read for r in store.load({**nothing, "txns": new}).collect()}["txns"] == 1  # its account is in the warehouse
+    lost = txn.withColumns({"txn_id": F.lit("t_lost"), "account_id": F.lit("a_none")})
+    with pytest.raises(LoadRejected) as rejected:
+        store.load({**nothing, "txns": txn.union(lost).union(new.withColumn("txn_id", F.lit("t_good")))})
+    report = {r.table_name: (r.rows_read, r.violations) for r in rejected.value.report.collect()}
+    assert report == {**dict.fromkeys(base, (0, 0)), "txns": (3, 3)}  # the repeated key's two rows, and the unknown account
+    assert store.read("txns").count() == base["txns"].count() + 1
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_lookups_do_not_shuffle_existing_rows_for_a_small_delivery(spark, monkeypatch, limit):
+    from churnlens.operators import quality
+    monkeypatch.setattr(quality, "MOST_BROADCAST", limit)
+    path = new_job_folder(spark, "test-lookup")
+    spark.range(1000).selectExpr("string(id) AS txn_id").write.parquet(path)
+    wanted = spark.createDataFrame([("7",), ("none",), (None,)], "v string")
+    found = quality.rows_holding(spark.read.parquet(path), "txn_id", wanted, 3)
+    assert [r.txn_id for r in found.collect()] == ["7"]
+    if limit:
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_validation_reads_each_event_table_once(spark, sf_small):
+    plan = jobs.validation_report(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("txn_id#") and len([line for line in plan.splitlines() if "Relation" in line and "txn_id#" in line]) == 1
