@@ -22,11 +22,13 @@ from churnlens.plans import (
     requests,
     runs,
     scores,
+    selection,
     serving,
     training,
     validation,
     sizing,
 )
+from churnlens.plans.views import FEATURE_VIEWS
 from churnlens.session import cut_lineage, new_job_folder, stable_folder
 from churnlens.sources import quarantine, warehouse as wh
 from churnlens.sources.csv_io import export_tables_csv as export
@@ -284,9 +286,15 @@ def model_registry(spark: SparkSession, data_dir: str):
     return ModelRegistry(spark, stable_folder(spark, "registry", digest))
 
 
-def train_churn_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+def train_churn_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT, feature_view: str = "standard") -> DataFrame:
     """Train, evaluate on a stratified holdout, save the model and record the run."""
-    return training.train_churn_model(spark, _mart(spark, data_dir), model_registry(spark, data_dir), experiment)
+    mart, _ = _requested_mart(spark, data_dir, None, feature_view)
+    return training.train_churn_model(spark, mart, model_registry(spark, data_dir), experiment, feature_view=feature_view)
+
+
+def select_churn_model(spark: SparkSession, data_dir: str, experiment: str = "churn_selection") -> DataFrame:
+    """Train several kinds of model on several feature views, compare them on a later month and put the best into service."""
+    return selection.select_churn_model(bank_tables(spark, data_dir), model_registry(spark, data_dir), experiment)
 
 
 def serving_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT):
@@ -310,28 +318,32 @@ def reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- scoring ----------------------------------------------------------------
 
-def _requested_mart(spark: SparkSession, data_dir: str, customer_ids) -> tuple[DataFrame, feat.TrailingWindow]:
-    """The mart rows of the ids (all when None), built from their own events only, and the window."""
+def _requested_mart(spark: SparkSession, data_dir: str, customer_ids, feature_view: str) -> tuple[DataFrame, feat.TrailingWindow]:
+    """The ids' rows of a feature view (all when None), built from their own events only, and the window."""
     tables = bank_tables(spark, data_dir)
     window = feat.trailing_window(tables.txns)
     if customer_ids is not None:
         tables = feat.tables_of_customers(tables, serving.distinct_ids(spark, customer_ids))
-    return feat.build_feature_mart(tables, window), window
+    return FEATURE_VIEWS[feature_view](tables, window), window
 
 
 def score_customer(spark: SparkSession, data_dir: str, customer_id: str, threshold: float | None = None,
-                   experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Score one customer with the latest model."""
+                   experiment: str = DEFAULT_EXPERIMENT, default: float = training.DEFAULT_THRESHOLD) -> DataFrame:
+    """Score one customer with the latest model, whatever its kind and feature view.
+
+    ``default`` is the threshold of requests that name none.
+    """
     model = serving_model(spark, data_dir, experiment)
-    return serving.score_customer(model, _requested_mart(spark, data_dir, [str(customer_id)])[0], customer_id, threshold)
+    return serving.score_customer(model, _requested_mart(spark, data_dir, [str(customer_id)], model.feature_view)[0],
+                                  customer_id, threshold, default)
 
 
 def score_batch(spark: SparkSession, data_dir: str, customer_ids, threshold: float | None = None,
-                experiment: str = DEFAULT_EXPERIMENT):
+                experiment: str = DEFAULT_EXPERIMENT, default: float = training.DEFAULT_THRESHOLD):
     """Score a list of customers with the latest model; returns a BatchResult
     (results and the unmatched ids in request order)."""
     model = serving_model(spark, data_dir, experiment)
-    return serving.score_batch(model, _requested_mart(spark, data_dir, customer_ids)[0], customer_ids, threshold)
+    return serving.score_batch(model, _requested_mart(spark, data_dir, customer_ids, model.feature_view)[0], customer_ids, threshold, default)
 
 
 def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,13 +352,13 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_writeback(spark: SparkSession, data_dir: str, customer_ids, threshold: float | None = None,
-                    store_root: str | None = None, experiment: str = DEFAULT_EXPERIMENT):
+                    store_root: str | None = None, experiment: str = DEFAULT_EXPERIMENT, default: float = training.DEFAULT_THRESHOLD):
     """Score the ids and upsert them into a score table that starts from the
     folder's score log; returns (table after the write, status)."""
     model = serving_model(spark, data_dir, experiment)
-    mart, window = _requested_mart(spark, data_dir, customer_ids)
+    mart, window = _requested_mart(spark, data_dir, customer_ids, model.feature_view)
     store = ScoreStore(spark, store_root or new_job_folder(spark, "scores"), [table_path(data_dir, "score_log")])
-    return serving.score_writeback(model, mart, customer_ids, store, window.as_of, threshold)
+    return serving.score_writeback(model, mart, customer_ids, store, window.as_of, threshold, default)
 
 
 def rescore_all_writeback(spark: SparkSession, data_dir: str) -> DataFrame:

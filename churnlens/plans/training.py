@@ -13,10 +13,13 @@ distributed Newton solver of ``operators.logistic``.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from churnlens.operators.encoding import FeatureEncoder
 from churnlens.operators.logistic import LogisticFit, fit_logistic
 from churnlens.plans.features import WINDOW_DAYS
 from churnlens.session import cut_lineage
-from churnlens.sources.model_registry import ModelRegistry, utc_now
+from churnlens.sources.model_registry import STANDARD_VIEW, ModelRegistry, utc_now
 
 CATEGORICAL = ("segment", "city")
 LABEL = "churn_30d"
@@ -77,14 +80,35 @@ def coefficient_table(spark: SparkSession, encoder: FeatureEncoder, fit: Logisti
     return spark.createDataFrame(rows, "position int, feature string, coefficient double")
 
 
-def class1_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def fit_boosted_trees(train: DataFrame) -> PipelineModel:
+    """Gradient-boosted trees on the same inputs as the logistic regression."""
+    encoder = fit_encoder(train)
+    stages = [SQLTransformer(statement=encoder.sql_statement()), VectorAssembler(inputCols=encoder.input_columns(), outputCol="_features")]
+    encoded = PipelineModel(stages=stages).transform(train).select("_features", F.col(LABEL).cast("double").alias(LABEL))
+    trees = GBTClassifier(featuresCol="_features", labelCol=LABEL, maxIter=10, maxDepth=4, seed=42).fit(encoded)
+    return PipelineModel(stages=[*stages, trees])
+
+
+#: How each kind of model is fitted on a feature view's rows with their label.
+CLASSIFIERS = {"logreg": lambda train: fit_churn_model(train)[0], "gbt": fit_boosted_trees}
+
+
+def class1_probability(model: Transformer, rows: DataFrame) -> DataFrame:
     """``rows`` plus churn_proba, the model's class-1 probability.
 
-    Columns added by the pipeline are dropped again; the label, if present,
-    plays no part in the transform.
+    Any fitted MLlib model will do: one that gives ``churn_proba`` itself, one
+    with a ``probability`` vector, or else one that only predicts a label,
+    which then counts as a number.  Other columns that it adds are dropped;
+    the label, if present, plays no part.
     """
     scored = model.transform(rows)
-    return scored.select(*[F.col(c) for c in rows.columns], F.col(PROBA))
+    if PROBA in scored.columns:
+        proba = F.col(PROBA)
+    elif "probability" in scored.columns:
+        proba = vector_to_array("probability")[1]
+    else:
+        proba = F.col("prediction").cast("double")
+    return scored.select(*rows.columns, proba.alias(PROBA))
 
 
 def decide(proba_col: str, threshold: float):
@@ -109,16 +133,32 @@ def evaluate(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> dict[st
     }
 
 
+def save_run(registry: ModelRegistry, experiment: str, model: PipelineModel, start: dt.datetime, scores: dict[str, float],
+             kind: str = MODEL_NAME, feature_view: str = STANDARD_VIEW) -> str:
+    """Save a fitted model, then record its run with the view that it needs; returns the run's id."""
+    run_id = uuid.uuid4().hex
+    path = registry.model_dir(experiment, run_id)
+    model.write().save(path)
+    params = {"model": kind, "feature_window_days": str(WINDOW_DAYS), "feature_view": feature_view}
+    registry.record_run({
+        "run_id": run_id, "experiment": experiment, "start_time": start, "end_time": utc_now(), "status": "FINISHED",
+        "params": [{"key": k, "value": v} for k, v in params.items()],
+        "metrics": [{"key": k, "value": float(v)} for k, v in scores.items()],
+        "model_path": path,
+    })
+    return run_id
+
+
 def train_churn_model(spark: SparkSession, mart: DataFrame, registry: ModelRegistry, experiment: str, *,
-                      seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
+                      seed: int = 42, test_fraction: float = 0.2, feature_view: str = STANDARD_VIEW) -> DataFrame:
     """Split, fit on the training rows, evaluate on the test rows, save the
     pipeline and record the run.  Returns the run's summary row.
+    ``feature_view`` names the view that ``mart`` holds, for scoring to build it again.
 
     The mart is materialised once (``cut_lineage``) because the split, the
     fit's iterations and the evaluation all read it.
     """
     start = utc_now()
-    run_id = uuid.uuid4().hex
     rows = cut_lineage(mart)
     split = cut_lineage(sampling.stratified_split(rows, LABEL, "customer_id", test_fraction=test_fraction,
                                                   seed=seed, min_class_rows=2))
@@ -127,15 +167,7 @@ def train_churn_model(spark: SparkSession, mart: DataFrame, registry: ModelRegis
     n_train, n_test = train.count(), test.count()
     model, _, _ = fit_churn_model(train)
     scores = evaluate(class1_probability(model, test))
-    path = registry.model_dir(experiment, run_id)
-    model.write().save(path)
-    registry.record_run({
-        "run_id": run_id, "experiment": experiment, "start_time": start, "end_time": utc_now(),
-        "status": "FINISHED",
-        "params": [{"key": "model", "value": MODEL_NAME}, {"key": "feature_window_days", "value": str(WINDOW_DAYS)}],
-        "metrics": [{"key": k, "value": float(v)} for k, v in scores.items()],
-        "model_path": path,
-    })
+    run_id = save_run(registry, experiment, model, start, scores, feature_view=feature_view)
     return spark.createDataFrame(
         [(run_id, experiment, start, n_train, n_test, *[float(scores[k]) for k in
           ("roc_auc", "pr_auc", "precision_at_0_5", "recall_at_0_5", "f1_at_0_5")])],

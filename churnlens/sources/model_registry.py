@@ -21,6 +21,7 @@ from churnlens.sources.schemas import MODEL_RUNS
 from churnlens.sources.versioned import VersionedTables
 
 TABLE = "model_runs"
+STANDARD_VIEW = "standard"  # the feature view of runs that name none
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,8 @@ class LoadedModel:
     experiment: str
     model_path: str
     pipeline: PipelineModel
+    #: Name of the feature view that the model takes its inputs from.
+    feature_view: str = STANDARD_VIEW
 
 
 class ModelRegistry:
@@ -58,7 +61,7 @@ class ModelRegistry:
         self.tables.commit({TABLE: parts + [(path, "parquet")]})
 
     def latest(self, experiment: str) -> Row | None:
-        rows = latest_run(self.runs(), experiment).collect()
+        rows = latest_run(self.runs(), experiment, "params").collect()
         return rows[0] if rows else None
 
 
@@ -85,7 +88,8 @@ def load_model(run: Row, base: str | None = None) -> LoadedModel:
     path = resolve_path(run["model_path"], base)
     if path not in _LOADED:
         _LOADED[path] = PipelineModel.load(path)
-    return LoadedModel(run["run_id"], run["experiment"], run["model_path"], _LOADED[path])
+    params = {p["key"]: p["value"] for p in run["params"] or []}
+    return LoadedModel(run["run_id"], run["experiment"], run["model_path"], _LOADED[path], params.get("feature_view", STANDARD_VIEW))
 
 
 def reload_model(runs: DataFrame, experiment: str, current: LoadedModel | None,
@@ -96,7 +100,7 @@ def reload_model(runs: DataFrame, experiment: str, current: LoadedModel | None,
     loaded_run_id, model_path, reloaded, error ('no_runs', 'load_failed' or
     None).
     """
-    rows = latest_run(runs, experiment).collect()
+    rows = latest_run(runs, experiment, "params").collect()
     keep = {"experiment": experiment,
             "loaded_run_id": current.run_id if current else None,
             "model_path": current.model_path if current else None,
