@@ -32,7 +32,7 @@ from churnlens.plans.views import FEATURE_VIEWS
 from churnlens.session import cut_lineage, new_job_folder, stable_folder
 from churnlens.sources import quarantine, warehouse as wh
 from churnlens.sources.csv_io import export_tables_csv as export
-from churnlens.sources.model_registry import load_model, ModelRegistry, reload_model as reload
+from churnlens.sources.model_registry import load_model, LoadedModel, ModelRegistry, reload_model as reload
 from churnlens.sources.schemas import BASE_TABLES
 from churnlens.sources.score_store import ScoreStore
 from churnlens.sources.tables import read_base_tables, read_table, stream_source, table_path
@@ -442,12 +442,21 @@ def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None =
     model, applying write-backs to a score table that starts from the
     folder's score log; returns one result row per distinct request."""
     root = root or new_job_folder(spark, "stream-requests")
-    tables = bank_tables(spark, data_dir)
-    window = feat.trailing_window(tables.txns)
-    mart = cut_lineage(feat.build_feature_mart(tables, window))
     model = serving_model(spark, data_dir, experiment)
+    latest: dict = {}
+
+    def snapshot(model: LoadedModel):
+        """The model's feature view, built again when files of the folder have come or gone."""
+        tables = bank_tables(spark, data_dir)
+        files = (model.feature_view, *(sorted(t.inputFiles()) for t in vars(tables).values()))
+        if latest.get("files") != files:
+            window = feat.trailing_window(tables.txns)
+            latest.update(files=files, mart=cut_lineage(FEATURE_VIEWS[model.feature_view](tables, window)), as_of=window.as_of)
+        return latest["mart"], latest["as_of"]
+
+    mart, as_of = snapshot(model)
     store = ScoreStore(spark, f"{root}/scores", [table_path(data_dir, "score_log")])
-    server = RequestServer(spark, root, model_registry(spark, data_dir), experiment, mart, store, window.as_of, model)
+    server = RequestServer(spark, root, model_registry(spark, data_dir), experiment, mart, store, as_of, model, snapshot)
     folder, pattern = stream_source(spark, data_dir, "score_requests")
     query = server.start(request_stream(spark, folder, pattern, max_files), f"{root}/checkpoint", availableNow=True)
     query.awaitTermination()

@@ -105,27 +105,43 @@ def _owners(accounts: DataFrame) -> DataFrame:
     return accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id")
 
 
-def txn_window_features(txns: DataFrame, accounts: DataFrame, window: TrailingWindow) -> DataFrame:
-    """Per-customer transaction features over the window.
+def txn_totals(txns: DataFrame, *by: str) -> DataFrame:
+    """What the features need of each account's transactions, also ``by`` further columns.
 
-    Columns: customer_id, txn_success_30d, txn_failed_30d, txn_pending_30d,
-    amt_success_30d, avg_amt_success_30d, last_success_txn_time.  One row per
-    customer owning at least one windowed transaction; the customers table is
-    not consulted.
+    Totals of parts of the transactions add up to those of the whole
+    (``merged_totals``); so do ``login_totals`` and ``dispute_totals``.
     """
     ok = F.col("status") == SUCCESS
-    per_account = (
-        window.filter(txns, "txn_time").where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(
-            F.count_if(ok).alias("n_success"),
-            F.count_if(F.col("status") == FAILED).alias("n_failed"),
-            F.count_if(F.col("status") == PENDING).alias("n_pending"),
-            F.sum(F.when(ok, F.col("amount"))).alias("amt"),
-            F.count(F.when(ok, F.col("amount"))).alias("n_amt"),
-            F.max(F.when(ok, F.col("txn_time"))).alias("last_ok"),
-        )
-    )
+    return txns.where(F.col("account_id").isNotNull()).groupBy("account_id", *by).agg(
+        F.count_if(ok).alias("n_success"),
+        F.count_if(F.col("status") == FAILED).alias("n_failed"),
+        F.count_if(F.col("status") == PENDING).alias("n_pending"),
+        F.sum(F.when(ok, F.col("amount"))).cast(AMOUNT_SUM_TYPE).alias("amt"),
+        F.count(F.when(ok, F.col("amount"))).alias("n_amt"),
+        F.max(F.when(ok, F.col("txn_time"))).alias("last_ok"))
+
+
+def login_totals(sessions: DataFrame, *by: str) -> DataFrame:
+    """Successful logins of each customer and device, failed ones leaving a row too."""
+    ok = F.col("success")  # a null success is not a success
+    return sessions.groupBy("customer_id", "device_id", *by).agg(
+        F.count_if(ok).alias("n_ok"), F.max(F.when(ok, F.col("login_time"))).alias("last_ok"))
+
+
+def dispute_totals(disputes: DataFrame, *by: str) -> DataFrame:
+    """Disputes of each account, resolved or not."""
+    return disputes.where(F.col("account_id").isNotNull()).groupBy("account_id", *by).agg(F.count(F.lit(1)).alias("n"))
+
+
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """One row for each account, or customer and device, from the totals of parts."""
+    keys = [c for c in ("account_id", "customer_id", "device_id") if c in totals.columns]
+    return totals.groupBy(*keys).agg(*[
+        (F.max if c == "last_ok" else F.sum)(c).alias(c) for c in totals.columns if c not in keys])
+
+
+def txn_features(per_account: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per-customer transaction features from each account's totals."""
     per_customer = (
         per_account.join(_owners(accounts), "account_id")
         .groupBy("customer_id")
@@ -147,6 +163,31 @@ def txn_window_features(txns: DataFrame, accounts: DataFrame, window: TrailingWi
     )
 
 
+def login_features(per_device: DataFrame) -> DataFrame:
+    """Per-customer login features from the totals of each customer and device."""
+    return per_device.groupBy("customer_id").agg(
+        F.sum("n_ok").alias("login_success_30d"),
+        F.count("device_id").alias("uniq_devices_30d"),
+        F.max("last_ok").alias("last_success_login_time"),
+    )
+
+
+def dispute_features(per_account: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per-customer disputes from each account's totals."""
+    return (per_account.join(_owners(accounts), "account_id").groupBy("customer_id").agg(F.sum("n").alias("disputes_30d")))
+
+
+def txn_window_features(txns: DataFrame, accounts: DataFrame, window: TrailingWindow) -> DataFrame:
+    """Per-customer transaction features over the window.
+
+    Columns: customer_id, txn_success_30d, txn_failed_30d, txn_pending_30d,
+    amt_success_30d, avg_amt_success_30d, last_success_txn_time.  One row per
+    customer owning at least one windowed transaction; the customers table is
+    not consulted.
+    """
+    return txn_features(txn_totals(window.filter(txns, "txn_time")), accounts)
+
+
 def session_window_features(sessions: DataFrame, window: TrailingWindow) -> DataFrame:
     """Per-customer login features over the window.
 
@@ -154,34 +195,12 @@ def session_window_features(sessions: DataFrame, window: TrailingWindow) -> Data
     non-null devices, failed logins included), last_success_login_time.
     Logins after ``as_of`` count: the window has no upper bound.
     """
-    ok = F.col("success")  # a null success is not a success
-    per_device = (
-        window.filter(sessions, "login_time")
-        .groupBy("customer_id", "device_id")
-        .agg(
-            F.count_if(ok).alias("n_ok"),
-            F.max(F.when(ok, F.col("login_time"))).alias("last_ok"),
-        )
-    )
-    return per_device.groupBy("customer_id").agg(
-        F.sum("n_ok").alias("login_success_30d"),
-        F.count("device_id").alias("uniq_devices_30d"),
-        F.max("last_ok").alias("last_success_login_time"),
-    )
+    return login_features(login_totals(window.filter(sessions, "login_time")))
 
 
 def dispute_window_features(disputes: DataFrame, accounts: DataFrame, window: TrailingWindow) -> DataFrame:
     """Per-customer count of windowed disputes, resolved or not."""
-    per_account = (
-        window.filter(disputes, "created_time").where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return (
-        per_account.join(_owners(accounts), "account_id")
-        .groupBy("customer_id")
-        .agg(F.sum("n").alias("disputes_30d"))
-    )
+    return dispute_features(dispute_totals(window.filter(disputes, "created_time")), accounts)
 
 
 def _recency(last: str, window: TrailingWindow) -> Column:
@@ -229,9 +248,16 @@ def build_feature_mart(tables: BankTables, window: TrailingWindow | None = None,
     ``view_name`` is given the mart is also published as a temporary view.
     """
     window = window or trailing_window(tables.txns)
-    joined = _joined_activity(tables, window)
+    mart = mart_rows(_joined_activity(tables, window), window)
+    if view_name:
+        mart.createOrReplaceTempView(view_name)
+    return mart
+
+
+def mart_rows(joined: DataFrame, window: TrailingWindow) -> DataFrame:
+    """The mart from customers joined to their transaction, login and dispute features."""
     zero = F.lit(0).cast("bigint")
-    mart = joined.select(
+    return joined.select(
         "customer_id", "segment", "city",
         F.coalesce("txn_success_30d", zero).alias("txn_success_30d"),
         F.coalesce("txn_failed_30d", zero).alias("txn_failed_30d"),
@@ -245,9 +271,6 @@ def build_feature_mart(tables: BankTables, window: TrailingWindow | None = None,
         _recency("last_success_login_time", window).alias("recency_login_days"),
         _label(F.col("txn_success_30d"), F.col("login_success_30d")).alias("churn_30d"),
     )
-    if view_name:
-        mart.createOrReplaceTempView(view_name)
-    return mart
 
 
 def churn_label_counts(mart: DataFrame) -> DataFrame:

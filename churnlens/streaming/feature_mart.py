@@ -11,12 +11,14 @@ and exact distinct device counts are not supported on streams.  Instead:
   row is counted exactly once);
 * each batch also records its latest transaction time, so ``as_of`` is the
   maximum over a tiny table;
-* after every batch the mart is recomputed from the staged tables with the
-  batch plan, reading only the date partitions the window can touch, and
-  published as a new version (readers switch atomically).
-
-A late row lands in its date partition and counts as soon as it is read, if
-it falls inside the window.  Refresh cost follows the window, not history.
+* with the rows, a batch stages what the features need of them, added up by
+  account (or customer and device) and day;
+* after every batch the mart is put together from these daily totals and
+  published as a new version (readers switch atomically).  Only the day in
+  which the window starts is read row by row.
+
+A late row adds to the totals of its day and counts as soon as it is read, if
+it falls inside the window.  A refresh reads no other rows again.
 """
 
 from __future__ import annotations
@@ -28,12 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.functions.timecols import TrailingWindow
+from churnlens.functions.timecols import EVENT_DATE, TrailingWindow
 from churnlens.plans import features as feat
 from churnlens.sources.schemas import DISPUTES, SESSIONS, TXNS
 from churnlens.sources.versioned import BatchSink, VersionedTables
 
 EVENT_TABLES = {"txns": ("txn_time", TXNS), "sessions": ("login_time", SESSIONS), "disputes": ("created_time", DISPUTES)}
+TOTALS = {"txns": feat.txn_totals, "sessions": feat.login_totals, "disputes": feat.dispute_totals}
 
 
 class StreamingFeatureMart:
@@ -54,33 +57,40 @@ class StreamingFeatureMart:
         frames: dict[str, DataFrame] = {}
         for table, batch in batches.items():
             time_col, schema = EVENT_TABLES[table]
-            rows = batch.select(*[f.name for f in schema.fields]).withColumn("event_date", F.to_date(time_col))
+            rows = batch.select(*[f.name for f in schema.fields]).withColumn(EVENT_DATE, F.to_date(time_col))
             # REBALANCE by date: adaptive execution merges small dates into one file
             # each and splits a date that holds an outsized share of the rows.
-            frames[table] = rows.hint("rebalance", "event_date")
+            frames[table] = rows.hint("rebalance", EVENT_DATE)
+            frames[f"{table}_daily"] = TOTALS[table](rows, EVENT_DATE).hint("rebalance", EVENT_DATE)
             if table == "txns":
                 frames["anchors"] = batch.agg(F.max("txn_time").alias("max_time"))
-        return self.stage.write(frames, batch_id, partition_by={t: "event_date" for t in EVENT_TABLES})
+        return self.stage.write(frames, batch_id, partition_by={t: EVENT_DATE for name in EVENT_TABLES for t in (name, f"{name}_daily")})
 
     def as_of(self) -> dt.datetime | None:
         anchors = self.stage.read("anchors")
         return None if anchors is None else anchors.agg(F.max("max_time")).first()[0]
 
-    def _staged(self, table: str, window: TrailingWindow) -> DataFrame:
+    def _totals(self, table: str, window: TrailingWindow) -> DataFrame:
+        """The window's totals: those of whole days, and of the rows of the day in which it starts."""
         time_col, schema = EVENT_TABLES[table]
-        df = self.stage.read(table)
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        # The window bound is also stated on the date partition column, so only
-        # the dates the window can reach are listed and read.
-        return window.filter(df, time_col).select(*[f.name for f in schema.fields])
+        dated = T.StructType([*schema.fields, T.StructField(EVENT_DATE, T.DateType())])
+        none = self.spark.createDataFrame([], dated)
+        daily = TOTALS[table](none, EVENT_DATE)
+        if window.start is None:
+            return feat.merged_totals(daily.drop(EVENT_DATE))
+        first = F.lit(window.start.date())
+        edge = window.filter(self.stage.read(table, dated) or none, time_col).where(F.col(EVENT_DATE) == first)
+        days = (self.stage.read(f"{table}_daily", daily.schema) or daily).where(F.col(EVENT_DATE) > first).drop(EVENT_DATE)
+        return feat.merged_totals(days.unionByName(TOTALS[table](edge)))
 
     def refresh(self) -> int:
-        """Recompute the mart from what has been staged and publish it."""
+        """Put the mart together from what has been staged and publish it."""
         window = TrailingWindow(self.as_of(), self.window_days)
-        tables = feat.BankTables(self.customers, self.accounts, self._staged("txns", window),
-                                 self._staged("sessions", window), self._staged("disputes", window))
-        mart = feat.build_feature_mart(tables, window)
+        joined = (self.customers.select("customer_id", "segment", "city")
+                  .join(feat.txn_features(self._totals("txns", window), self.accounts), "customer_id", "left")
+                  .join(feat.login_features(self._totals("sessions", window)), "customer_id", "left")
+                  .join(feat.dispute_features(self._totals("disputes", window), self.accounts), "customer_id", "left"))
+        mart = feat.mart_rows(joined, window)
         path = self.published.new_data_path("mart")
         mart.write.parquet(path)
         return self.published.commit({"mart": [(path, "parquet")]})

@@ -2,10 +2,10 @@
 
 Each micro-batch (``foreachBatch``) is handled as set-based DataFrame work:
 
-1. repeated deliveries are dropped: within the batch by request_id, and
-   against the requests already answered in earlier batches (the results
-   sink itself is the record, so no unbounded streaming state is kept);
-2. the latest model of the experiment is looked up and swapped in, model and
+1. repeated deliveries are dropped by keyed state: each request_id is
+   remembered for ``REMEMBERED`` and then forgotten, so neither the state nor
+   a look at earlier answers grows with the age of the stream;
+2. newer features are taken up (``snapshot``) and the latest model of the experiment is looked up and swapped in, model and
    run id together, when a newer run has appeared (a failed load keeps the
    current model);
 3. requests are validated, their ids exploded and joined to the mart scored
@@ -27,30 +27,78 @@ stored scores came from.  Nothing is overwritten or deleted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from churnlens.functions.timecols import ntz_literal
 from churnlens.operators.ranking import running_totals
 from churnlens.plans.requests import violations
-from churnlens.plans.serving import NoModelError, write_time
+from churnlens.plans.serving import NoModelError, resolve_threshold, write_time
 from churnlens.plans.training import DEFAULT_THRESHOLD, class1_probability
 from churnlens.sources.model_registry import LoadedModel, ModelRegistry, load_model, run_of_id
 from churnlens.sources.schemas import SCORE_REQUESTS
 from churnlens.sources.score_store import ScoreStore
 from churnlens.sources.versioned import BatchSink
 
+#: How long after its last delivery a request is still recognised, in milliseconds (seven days).
+REMEMBERED = 7 * 24 * 3600 * 1000
+
 RESULT_SCHEMA = ("request_id bigint, endpoint string, status string, threshold double, n_results bigint, "
                  "n_missing bigint, model_run_id string, batch_id bigint")
 
 
+def first_deliveries(requests: DataFrame, remembered: int = REMEMBERED) -> DataFrame:
+    """A stream of requests without repeated deliveries, within a micro-batch or since an earlier one."""
+    def first(_, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        known = state.exists
+        for rows in deliveries:
+            if not known:
+                yield rows.head(1)
+            known = True
+        state.update((True,))
+        state.setTimeoutDuration(remembered)
+
+    return requests.groupBy("request_id").applyInPandasWithState(
+        first, requests.schema, "known boolean", "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def start_with_state(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, **trigger) -> StreamingQuery:
+    """Start a stream whose state expires by the clock.
+
+    Expired state is dropped along with the next requests.  Batches for that
+    alone would never end, and neither would a run that stops when all input
+    is read.
+    """
+    conf, setting = stream.sparkSession.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "false")  # a query keeps the settings that it starts with
+    try:
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        return (writer.trigger(**trigger) if trigger else writer).start()
+    finally:
+        conf.set(setting, before)
+
+
+#: Feature rows that the model in use can score, and the time they stand for.
+Snapshot = Callable[[LoadedModel], tuple[DataFrame, dt.datetime | None]]
+
+
 class RequestServer:
     def __init__(self, spark: SparkSession, root: str, registry: ModelRegistry, experiment: str,
                  mart: DataFrame, store: ScoreStore, as_of: dt.datetime | None,
-                 model: LoadedModel | None = None):
+                 model: LoadedModel | None = None, snapshot: Snapshot | None = None, default: float = DEFAULT_THRESHOLD):
+        """``snapshot``, when given, is asked before each micro-batch for the
+        features to serve; it returns the same DataFrame while nothing has
+        changed.  ``default`` is the threshold of requests without one."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.registry = registry
@@ -60,7 +108,9 @@ class RequestServer:
         self.as_of = as_of
         self.model = model
         self.sinks = BatchSink(spark, f"{self.root}/sinks")
-        self._scored: tuple[str, DataFrame] | None = None
+        self.snapshot = snapshot
+        self.default = resolve_threshold(default)
+        self._scored: tuple[tuple[str, DataFrame], DataFrame] | None = None
 
     # --- model ---------------------------------------------------------------
     def maybe_reload(self) -> None:
@@ -76,19 +126,15 @@ class RequestServer:
         """customer_id, churn_proba for every mart row under the current model."""
         if self.model is None:
             raise RuntimeError("no model loaded")
-        if self._scored is None or self._scored[0] != self.model.run_id:
+        if self._scored is None or self._scored[0][0] != self.model.run_id or self._scored[0][1] is not self.mart:
             if self._scored is not None:
                 self._scored[1].unpersist()
             scored = class1_probability(self.model.pipeline, self.mart.drop("churn_30d")).select(
                 "customer_id", "churn_proba").persist(StorageLevel.MEMORY_AND_DISK)
-            self._scored = (self.model.run_id, scored)
+            self._scored = ((self.model.run_id, self.mart), scored)
         return self._scored[1]
 
     # --- sinks ---------------------------------------------------------------
-    def _answered(self) -> DataFrame | None:
-        done = self.sinks.read("results")
-        return None if done is None else done.select("request_id")
-
     def results(self) -> DataFrame:
         """One row per answered request."""
         done = self.sinks.read("results")
@@ -116,11 +162,9 @@ class RequestServer:
             self.model = load_model(run_of_id(self.registry, stored_run))
         if self.model is None:
             raise NoModelError(f"{self.experiment} has no model to serve")
-        reqs = batch.dropDuplicates(["request_id"])
-        answered = self._answered()
-        if answered is not None:
-            reqs = reqs.join(answered, "request_id", "left_anti")
-        reqs = reqs.withColumn("reasons", violations(F.col("customer_ids"), F.col("threshold"), F.col("endpoint")))
+        if self.snapshot is not None:
+            self.mart, self.as_of = self.snapshot(self.model)
+        reqs = batch.withColumn("reasons", violations(F.col("customer_ids"), F.col("threshold"), F.col("endpoint")))
         reqs = reqs.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._answer(reqs, batch_id, stored_run)
@@ -143,7 +187,7 @@ class RequestServer:
                   .when(F.col("n_results") > 0, F.lit("ok")).otherwise(F.lit("not_found")))
         results = answered.select(
             "request_id", "endpoint", status.alias("status"),
-            F.when(ok, F.coalesce(F.col("threshold"), F.lit(DEFAULT_THRESHOLD))).alias("threshold"),
+            F.when(ok, F.coalesce(F.col("threshold"), F.lit(self.default))).alias("threshold"),
             F.when(F.size("reasons") > 0, F.lit(0)).otherwise(F.coalesce("n_results", F.lit(0))).cast("bigint")
             .alias("n_results"),
             F.when(F.size("reasons") > 0, F.lit(0)).otherwise(F.coalesce("n_missing", F.lit(0))).cast("bigint")
@@ -151,7 +195,7 @@ class RequestServer:
             F.when(ok, F.lit(run_id)).alias("model_run_id"),
             F.lit(batch_id).cast("bigint").alias("batch_id"))
 
-        threshold = F.coalesce(F.col("threshold"), F.lit(DEFAULT_THRESHOLD))
+        threshold = F.coalesce(F.col("threshold"), F.lit(self.default))
         scores = (looked_up.where(F.col("churn_proba").isNotNull())
                   .select("request_id", "endpoint", "received_at", "customer_id", "churn_proba",
                           threshold.alias("threshold"),
@@ -205,10 +249,7 @@ class RequestServer:
         return f"stream-batch-{batch_id}"
 
     def start(self, requests: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
-        writer = requests.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start()
+        return start_with_state(first_deliveries(requests), self.process, checkpoint, **trigger)
 
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str | None = None,

@@ -13,7 +13,7 @@ from churnlens.plans import features as feat, requests as req
 from churnlens.session import new_job_folder
 from churnlens.sources.schemas import SCORE_REQUESTS
 from churnlens.sources.score_store import ScoreStore
-from churnlens.streaming.score_requests import RequestServer
+from churnlens.streaming.score_requests import RequestServer, first_deliveries, request_stream, start_with_state
 
 
 def train_once(spark, data_dir):
@@ -48,6 +48,7 @@ def test_streams_over_several_files_and_batches(spark, sf_small):
     assert rows_of(first) == rows_of(jobs.build_feature_mart(spark, data_dir))
     for name in late:
         copy(name, late[name].repartition(2))
+    # Days that no batch brings rows for are not written again: late rows add to their day's totals.
     again = jobs.stream_feature_mart(spark, data_dir, root=root, max_files=1)
     assert rows_of(again) == rows_of(jobs.build_feature_mart(spark, data_dir)) == rows_of(jobs.build_feature_mart(spark, sf_small))
     train_once(spark, data_dir)
@@ -99,6 +100,30 @@ def test_request_stream_restart_answers_each_request_once(spark, sf_small):
         1 for r in first if r.endpoint == "writeback" and r.status == "ok")
 
 
+def test_repeats_are_recognised_across_batches_and_restarts(spark):
+    """Made-up requests, delivered again in the same batch, in a later one and after a restart."""
+    folder, out = new_job_folder(spark, "test-repeats"), new_job_folder(spark, "test-repeats")
+    at = dt.datetime(2024, 5, 1, 12)
+    seen = []
+
+    def deliver(*numbers):
+        rows = [(n, at, at, "batch", ["c_1", None, ""] if n % 2 else None, 0.5 if n % 3 else None) for n in numbers]
+        spark.createDataFrame(rows, SCORE_REQUESTS).coalesce(1).write.mode("append").parquet(folder)
+
+    def run():
+        stream = first_deliveries(request_stream(spark, folder, max_files=1))
+        start_with_state(stream, lambda batch, _: seen.extend(batch.collect()), out, availableNow=True).awaitTermination()
+
+    deliver(1, 1, 2)
+    deliver(2, 3)
+    run()
+    deliver(1, 3, 4)
+    run()
+    assert sorted(r.request_id for r in seen) == [1, 2, 3, 4]
+    assert {r.request_id: (r.customer_ids, r.threshold, r.received_at) for r in seen} == {
+        1: (["c_1", None, ""], 0.5, at), 2: (None, 0.5, at), 3: (["c_1", None, ""], None, at), 4: (None, 0.5, at)}
+
+
 def test_write_backs_apply_in_order_of_receipt_across_batches(spark, sf_small):
     """Two made-up requests for one customer; the older one arrives in a later micro-batch."""
     train_once(spark, sf_small)
