@@ -37,33 +37,52 @@ def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
     s = np.concatenate([text, np.zeros(6, np.int64)])
     sample = np.concatenate([np.arange(1, n + 2, 3), np.arange(2, n + 2, 3)])
     base = int(s.max(initial=0)) + 1
-    pair, _ = _names(s[sample] * base + s[sample + 1])
-    name, count = _names(pair * base + s[sample + 2])
+    # Triples of symbols fit in one number unless there are very many different ones.
+    pair = s[sample] * base + s[sample + 1]
+    name, count = _names((pair if base < 1 << 21 else _names(pair)[0]) * base + s[sample + 2])
     if count < len(sample) and depth > 3:
         # Names are over zero, so the gap of zeros ends the first half's suffixes.
         first = (n + 3) // 3
         gap = np.concatenate([name[:first] + 1, np.zeros(3, np.int64), name[first:] + 1])
         ranks = suffix_ranks(gap, -(-depth // 3) + 1)
-        name, _ = _names(np.concatenate([ranks[:first], ranks[first + 3:]]))
+        name = np.concatenate([ranks[:first], ranks[first + 3:]])
     rank = np.zeros(n + 6, np.int64)
     rank[sample] = name + 1
     top = int(rank.max()) + 1
     zero, one, two = (np.arange(r, n, 3) for r in range(3))
-    symbol, _ = _names(s[:n + 4] * base + s[1:n + 5])  # pairs of symbols, small enough to join with a rank
-    by_one, by_two = (lambda i: s[i] * top + rank[i + 1]), (lambda i: symbol[i] * top + rank[i + 2])
-    below = lambda keys, others: np.searchsorted(np.sort(others), keys)
+    pairs = s[:n + 4] * base + s[1:n + 5]
+    if base * base * top >= 2 ** 63:
+        pairs, _ = _names(pairs)
+    by_one, by_two = (lambda i: s[i] * top + rank[i + 1]), (lambda i: pairs[i] * top + rank[i + 2])
+    zero_one, one_zero = _below(by_one(zero), by_one(one))
+    zero_two, two_zero = _below(by_two(zero), by_two(two))
+    # Ranks are small numbers, so those below each are counted without sorting.
+    sampled = np.concatenate([[0], np.cumsum(np.bincount(np.concatenate([rank[one], rank[two]]), minlength=top))])
     out = np.empty(n, np.int64)
-    out[zero] = below(by_one(zero), by_one(zero)) + below(by_one(zero), by_one(one)) + below(by_two(zero), by_two(two))
-    both = rank[:n][np.arange(n) % 3 > 0]
-    out[one] = below(rank[one], both) + below(by_one(one), by_one(zero))
-    out[two] = below(rank[two], both) + below(by_two(two), by_two(zero))
+    out[zero] = _below(by_one(zero))[0] + zero_one + zero_two
+    out[one] = sampled[rank[one]] + one_zero
+    out[two] = sampled[rank[two]] + two_zero
     return out
 
 
 def _names(keys: np.ndarray) -> tuple[np.ndarray, int]:
     """Each key's place among the distinct keys, and their number."""
-    distinct, name = np.unique(keys, return_inverse=True)
-    return name.astype(np.int64), len(distinct)
+    order = np.argsort(keys)
+    new = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+    name = np.empty(len(keys), np.int64)
+    name[order] = new
+    return name, int(new[-1]) + 1
+
+
+def _below(keys: np.ndarray, others: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``keys`` how many ``others`` (by default themselves) are smaller, and the other way round."""
+    order = np.argsort(keys)
+    order_too = order if others is None else np.argsort(others)
+    one, two = keys[order], (keys if others is None else others)[order_too]
+    below, below_too = np.empty(len(one), np.int64), np.empty(len(two), np.int64)
+    # Looking up sorted keys in sorted keys is fast.
+    below[order], below_too[order_too] = np.searchsorted(two, one), np.searchsorted(one, two)
+    return below, below_too
 
 
 def byte_pieces(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
