@@ -25,8 +25,11 @@ STEP = 4 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MIX
-    return x ^ (x >> np.uint64(29))
+    out = x >> np.uint64(32)
+    out ^= x
+    out *= MIX
+    out ^= out >> np.uint64(29)
+    return out
 
 
 def window_anchors(pieces: np.ndarray, span: int) -> np.ndarray:

@@ -91,15 +91,19 @@ def byte_pieces(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _piece_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    found, size = mixed(data.astype(np.uint64) + np.uint64(1)), 1
+    found, size = mixed(np.arange(1, 257, dtype=np.uint64))[data], 1
     while size < length:
-        found = mixed(found[:-size] * np.uint64(3) + found[size:]) if len(found) > size else found[:0]
-        size *= 2
+        both = found[:max(len(found) - size, 0)] * np.uint64(3)
+        both += found[size:]
+        found, size = mixed(both), size * 2
     return found
 
 
 def _joined(texts: pa.Array) -> np.ndarray:
-    return np.frombuffer("".join(t or "" for t in texts.to_pylist()).encode(), np.uint8)
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, places, data = texts.buffers()
+    ends = np.frombuffer(places, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else [0, 0]
+    return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if ends[-1] > ends[0] else np.zeros(0, np.uint8)
 
 
 def _runs(anchors: np.ndarray, at: np.ndarray, alone: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
