@@ -28,6 +28,7 @@ from churnlens.plans import (
     validation,
     sizing,
 )
+from churnlens.plans.cycles import MonthlyCycles
 from churnlens.plans.views import FEATURE_VIEWS
 from churnlens.session import cut_lineage, new_job_folder, stable_folder
 from churnlens.sources import quarantine, warehouse as wh
@@ -523,3 +524,11 @@ def forecast_churn(spark: SparkSession, data_dir: str, experiment: str = "churn_
     tables = bank_tables(spark, data_dir)
     past, now = (history.feature_mart_history(tables, [k]) for k in (1, 0))
     return training.forecast_churn(spark, past, now.drop(history.LABEL), history.LABEL, model_registry(spark, data_dir), experiment, threshold)
+
+
+def monthly_churn_cycles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the folder's good rows month by month; after each month train on all that is loaded and score everyone.
+
+    Calling it again with the same ``root`` goes on where a stopped run ended.
+    """
+    return MonthlyCycles(spark, root or new_job_folder(spark, "cycles")).run(data_dir)
