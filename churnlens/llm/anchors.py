@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.batches import slices
+from churnlens.llm.batches import slices, stored
 
 #: Low bits of a sort key that hold a position; the others hold the hash.
 PLACE = (1 << 28) - 1
@@ -116,3 +116,15 @@ def settled_runs(found: DataFrame, again: Column, at: str, size: str) -> DataFra
 def keyed(docs: DataFrame) -> DataFrame:
     """(key, doc_id, text); rows that are equal share a key, and with it their result."""
     return docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One row for each key of ``docs`` (key, doc_id, text).
+
+    Searches start from these, as each copy would meet the places of all others.
+    Only rows that have copies are shuffled.
+    """
+    again = stored(docs.groupBy("key").count().where("count > 1").select("key"), "copied-rows")
+    if again.isEmpty():
+        return docs
+    return docs.join(again, "key", "left_anti").unionByName(docs.join(again, "key", "left_semi").dropDuplicates(["key"]))

@@ -43,6 +43,14 @@ def add_columns(df: DataFrame, column: str, fields: list[StructField],
     return kept.mapInArrow(run, StructType([*kept.schema.fields, *fields]))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to be no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared working folder and read it back.
 

@@ -11,13 +11,13 @@ import heapq
 import itertools
 import re
 import sys
-import unicodedata
 from array import array
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,13 @@ from churnlens.llm.batches import add_columns
 REMEMBERED = 300_000
 
 
+def members(kind: str, highest: int) -> list[int]:
+    """Code points up to ``highest`` that are letters (L) or numbers (N) for tiktoken, whose Unicode version is not Python's."""
+    probe = tiktoken.Encoding(kind, pat_str=rf"\p{{{kind}}}", mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    every = "".join(map(chr, itertools.chain(range(0xD800), range(0xE000, highest + 1))))
+    return [ord(c) for c in bytes(probe.encode_ordinary(every)).decode()]
+
+
 @cache
 def split_pattern(highest: int = sys.maxunicode) -> re.Pattern:
     """The vocabulary's split pattern, its letter and number classes written as ranges.
@@ -38,8 +45,7 @@ def split_pattern(highest: int = sys.maxunicode) -> re.Pattern:
     It is right for texts without code points over ``highest``; classes within 16 bits match faster.
     """
     def ranges(kind: str) -> str:
-        codes = [c for c in range(highest + 1) if unicodedata.category(chr(c))[0] == kind]
-        runs = [[c for _, c in run] for _, run in itertools.groupby(enumerate(codes), lambda x: x[1] - x[0])]
+        runs = [[c for _, c in run] for _, run in itertools.groupby(enumerate(members(kind, highest)), lambda x: x[1] - x[0])]
         return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
 
     letter, number = ranges("L"), ranges("N")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
 from math import log10
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from churnlens.llm.batches import add_columns
+from churnlens.llm.batches import add_columns, free_name
 
 #: Kinds of span, in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "password")
@@ -18,10 +19,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Values of credentials.  After a name they go to the closing quote, or else to white space (separators at
-#: the end don't count); in an address, to the @ before the host.
+#: the end, which the caller takes off, don't count); in an address, to the @ before the host.  No repeat gives
+#: characters back, so a value of any length takes no memory for each of them.
 CONTEXT = re.compile(r"""(?:password|passwd|passphrase|pwd|secret|token|api_?key)["']?\x20*[:=]\x20*(?:
-    "((?:\\.|[^"\\\n]){6,})"(?!\w) | '((?:\\.|[^'\\\n]){6,})'(?!\w) | ["']?+((?:[^\s"']|["'](?=\w)){6,})(?<![,;]))
-    | ://[^\s:/@]+:(?:(?!\d{1,5}\b)((?:(?!://)[^\s@]){6,})(?=@) | ([^\s"'@,;]{6,}))""", re.I | re.A | re.X)
+    "(?=(?:\\.|[^"\\\n]){6})((?:\\.|[^"\\\n]++)++)"(?!\w) | '(?=(?:\\.|[^'\\\n]){6})((?:\\.|[^'\\\n]++)++)'(?!\w)
+    | ["']?+(?=(?:[^\s"']|["'](?=\w)){5}[,;]*+(?:[^\s"']|["'](?=\w)))((?:[^\s"']++|["'](?=\w))++))
+    | ://[^\s:/@]+:(?:(?!\d{1,5}\b)((?:(?!://)[^\s@]){6,}+(?=@)) | ([^\s"'@,;]{6,}))""", re.I | re.A | re.X)
 CUES = ("passw", "passp", "pwd", "secret", "token", "api_key", "apikey", "://")
 
 #: Common passwords and words in them, most used first; a word's place is its guess cost.
@@ -101,12 +104,17 @@ def secret_spans(text: str | None, min_cost: float = 9.0) -> list[tuple[int, int
     lower = text.lower()
     if any(cue in lower for cue in CUES):
         assigned = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-        covered = {at: end for start, end, _ in assigned for at in range(start, end)}
+        starts = [start for start, *_ in assigned]
         found += assigned
         for m in CONTEXT.finditer(text):
-            (start, end), value = m.span(m.lastindex), m[m.lastindex]
+            start, value = m.start(m.lastindex), m[m.lastindex]
+            if m.lastindex == 3:
+                value = value.rstrip(",;")
+            end = start + len(value)
             cost = _cost_of_short if len(value) <= 128 else guess_cost
-            if end > covered[start] if start in covered else cost(value, min_cost) >= min_cost:
+            before = bisect_right(starts, start)
+            covered = assigned[before - 1][1] if before else 0
+            if end > covered if start < covered else cost(value, min_cost) >= min_cost:
                 found.append((start, end, "password"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -135,6 +143,6 @@ def redacted(text: str | None, min_cost: float = 9.0) -> str | None:
 
 def redact(docs: DataFrame, text: str = "text", min_cost: float = 9.0) -> DataFrame:
     """``docs`` with the secrets in ``text`` replaced; nothing else changes."""
-    field = StructField("_redacted", StringType())
-    clean = add_columns(docs, text, [field], lambda texts: [pa.array([redacted(t, min_cost) for t in texts.to_pylist()], pa.string())])
-    return clean.withColumn(text, clean["_redacted"]).drop("_redacted")
+    name = free_name(docs, "redacted")
+    clean = add_columns(docs, text, [StructField(name, StringType())], lambda texts: [pa.array([redacted(t, min_cost) for t in texts.to_pylist()], pa.string())])
+    return clean.withColumn(text, clean[name]).drop(name)

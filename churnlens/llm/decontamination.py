@@ -75,7 +75,14 @@ class Items:
 
     def matches(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
         """(item_id, distance, start, end) of each item's best copy; positions in the normalised text, start rounded."""
-        text, best, tried = normal(text), {}, {}
+        text, best, stretches = normal(text), {}, {}
+
+        def measure(k: int, low: int, high: int) -> None:
+            distance, at = nearest(self.items[k][1], text[low:high])
+            if distance <= self.budget[k]:
+                found = distance, max(0, low + at - len(self.items[k][1])), low + at
+                best[k] = min(best.get(k, found), found)
+
         for end, (size, places) in self.found.iter(text):
             for k, offset in places:
                 begin, slack = end + 1 - size - offset, self.budget[k]
@@ -83,19 +90,21 @@ class Items:
                     if k not in best and between_words(text, begin, end + 1):
                         best[k] = 0, begin, end + 1
                     continue
-                if begin - tried.get(k, -2 * len(text) - 2) <= 0:
-                    continue  # this stretch was measured from an earlier piece
-                pattern = self.items[k][1]
-                low = max(0, begin - slack)
-                distance, at = nearest(pattern, text[low:begin + len(pattern) + slack])
-                if distance <= slack:
-                    tried[k] = begin + slack
-                    best[k] = min(best.get(k, (slack + 1,)), (distance, max(0, low + at - len(pattern)), low + at))
+                low, high = max(0, begin - slack), begin + len(self.items[k][1]) + slack
+                # Hits that overlap make one stretch, which is measured once.
+                if (known := stretches.get(k)) and low <= known[1] and high >= known[0]:
+                    stretches[k] = min(low, known[0]), max(high, known[1])
+                else:
+                    if known:
+                        measure(k, *known)
+                    stretches[k] = low, high
+        for k, stretch in stretches.items():
+            measure(k, *stretch)
         for k, (distance, start, end) in best.items():
             yield self.items[k][0], distance, start, end
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 40) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 20) -> DataFrame:
     """(doc_id, item_id, distance, start, end): every benchmark item that a document holds.
 
     ``distance`` is the number of edits, at most ``error_rate`` of the item's

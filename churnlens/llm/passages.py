@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.anchors import STEP, alive_places, covered, inside, keyed, mixed, repeated_anchors, run_ends, settled_runs, window_anchors
+from churnlens.llm.anchors import STEP, alive_places, covered, inside, keyed, mixed, repeated_anchors, run_ends, settled_runs, window_anchors, without_copies
 from churnlens.llm.batches import slices
 
 
@@ -42,7 +42,8 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
     blanks.  Windows are judged on the texts as they come in.
     """
     docs, half = keyed(docs), (words + 1) // 2
-    again = repeated_anchors(docs, word_windows, words, half)
+    single = without_copies(docs)
+    again = repeated_anchors(single, word_windows, words, half)
 
     def windows(batches):
         for batch in batches:
@@ -69,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c[~known]) for c in (found.view(np.int64), key, doc, place, size)],
                                                  names=["found", "key", "doc", "at", "size"])
 
-    found = docs.join(again, "key").mapInArrow(windows, "found long, key long, doc long, at int, size int")
+    found = single.join(again, "key").mapInArrow(windows, "found long, key long, doc long, at int, size int")
     starts = settled_runs(found, F.min("doc").over(Window.partitionBy("found")) < F.col("doc"), "starts", "sizes")
 
     def cut(batches):

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.anchors import STEP, alive_places, inside, keyed, mixed, repeated_anchors, window_anchors
+from churnlens.llm.anchors import STEP, alive_places, inside, keyed, mixed, repeated_anchors, window_anchors, without_copies
 from churnlens.llm.batches import slices
 
 PIECE = 32
@@ -263,7 +263,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         columns = list(zip(*out)) or [()] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["key", "start", "end"])
 
-    spans = (dealt_segments(docs, length).groupBy("bucket").applyInArrow(compare, "key long, start long, end long")
+    spans = (dealt_segments(without_copies(docs), length).groupBy("bucket").applyInArrow(compare, "key long, start long, end long")
              .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     def cut(batches):

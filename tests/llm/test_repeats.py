@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.llm import suffixes
-from churnlens.llm.anchors import keyed
+from churnlens.llm.anchors import keyed, without_copies
 from churnlens.llm.passages import remove_repeated_passages
 from churnlens.llm.suffixes import remove_repeated_strings, suffix_ranks
 
@@ -93,6 +93,17 @@ def test_repeated_passages(spark, seed):
     assert sorted((order(r.doc_id), r.n_words, r.n_removed, r.kept) for r in got) == sorted(want)
 
 
+def test_thousands_of_equal_rows(spark):
+    rnd = random.Random(6)
+    text = " ".join(str(rnd.random()) for _ in range(400))
+    docs = spark.createDataFrame([(1, text)] * 4000 + [(2, text), (3, "other")], SCHEMA).repartition(8)
+    assert without_copies(keyed(docs)).count() == 3
+    words = remove_repeated_passages(docs).groupBy("doc_id", "n_removed").count().collect()
+    assert sorted(map(tuple, words)) == [(1, 0, 4000), (2, 400, 1), (3, 0, 1)]
+    strings = remove_repeated_strings(docs).groupBy("doc_id", "n_removed").count().collect()
+    assert sorted(map(tuple, strings)) == [(1, 0, 4000), (2, len(text), 1), (3, 0, 1)]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_strings(empty).count() == 0
