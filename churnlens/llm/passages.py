@@ -62,16 +62,23 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
                 np.minimum.at(least, inverse, doc)
                 known = least[inverse] < doc
                 first, last = run_ends(known, (np.diff(at, prepend=-2) == 1) & (np.diff(text, prepend=-1) == 0))
-                found[first] = mixed(key[first].view(np.uint64) + at[first].astype(np.uint64))
-                size = np.zeros(len(at), np.int32)
-                size[first] = last - first + 1
-                place = (at - begin[text]).astype(np.int32)
-                known[first] = False
-                yield pa.RecordBatch.from_arrays([pa.array(c[~known]) for c in (found.view(np.int64), key, doc, place, size)],
-                                                 names=["found", "key", "doc", "at", "size"])
+                # The others travel as runs of windows with the same anchor: equal windows have equal ones.
+                alone = np.flatnonzero(~known)
+                run = np.flatnonzero((np.diff(at[alone], prepend=-2) != 1) | (np.diff(anchors[at[alone]], prepend=-1) != 0))
+                row = np.concatenate([alone[run], first])
+                piece = np.concatenate([pieces[anchors[at[alone[run]]]], mixed(key[first].view(np.uint64) + at[first].astype(np.uint64))])
+                size = np.concatenate([np.zeros(len(run), np.int32), (last - first + 1).astype(np.int32)])
+                cuts = np.concatenate([run, np.full(len(first) + 1, len(alone))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c) for c in (piece.view(np.int64), key[row], doc[row], (at - begin[text]).astype(np.int32)[row], size)),
+                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(found[alone].view(np.int64)))],
+                    names=["piece", "key", "doc", "at", "size", "found"])
 
-    found = single.join(again, "key").mapInArrow(windows, "found long, key long, doc long, at int, size int")
-    starts = settled_runs(found, F.min("doc").over(Window.partitionBy("found")) < F.col("doc"), "starts", "sizes")
+    runs = single.join(again, "key").mapInArrow(windows, "piece long, key long, doc long, at int, size int, found array<long>")
+    # Dealt out by anchor, so that the windows are first taken apart behind the shuffle.
+    found = runs.repartition("piece").select("*", F.posexplode_outer("found").alias("step", "window")).select(
+        "piece", "window", "key", "doc", "size", (F.col("at") + F.coalesce("step", F.lit(0))).alias("at"))
+    starts = settled_runs(found, F.min("doc").over(Window.partitionBy("piece", "window")) < F.col("doc"), "starts", "sizes")
 
     def cut(batches):
         for batch in batches:
