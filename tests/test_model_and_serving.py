@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens import jobs
+from churnlens.operators import logistic
 from churnlens.operators.encoding import CategoricalLevels
 from churnlens.operators.logistic import fit_logistic
 from churnlens.plans import duckdb_sql, features as feat, serving, training
@@ -80,6 +81,14 @@ def test_fit_on_mart_matches_numpy(spark, sf_small):
     assert np.abs(got - want).max() <= 1e-6 * np.abs(want).max()
 
 
+def test_passes_of_a_fit_run_in_parallel(spark, monkeypatch):
+    parts, one_pass = [], logistic._pass
+    monkeypatch.setattr(logistic, "_pass", lambda data, *at: parts.append(data.rdd.getNumPartitions()) or one_pass(data, *at))
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("array(double(id % 7), double(id % 3)) as x", "int(id % 5 = 0) as y")
+    fit_logistic(rows, "x", "y")
+    assert min(parts) >= 4
+
+
 def test_one_class_fit_is_an_error(spark):
     df = spark.createDataFrame([([1.0], 0), ([2.0], 0)], "f array<double>, y int")
     with pytest.raises(ValueError):

@@ -58,7 +58,7 @@ def test_requested_ids_reach_the_customer_scans(spark, sf_small):
 
 def test_events_of_other_accounts_are_dropped_before_the_aggregate(spark, sf_small):
     ids = [r.customer_id for r in jobs.sample_customer_ids(spark, sf_small).collect()]
-    mart, _ = jobs._requested_mart(spark, sf_small, ids)
+    mart, _ = jobs._requested_mart(spark, sf_small, ids, "standard")
     lines = _plan(mart).split("\n")
     # Above the transaction scan comes a broadcast semi-join, and no shuffle in between.
     scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "/txns.parquet" in line)
