@@ -201,3 +201,11 @@ def test_lookups_do_not_shuffle_existing_rows_for_a_small_delivery(spark, monkey
 def test_validation_reads_each_event_table_once(spark, sf_small):
     plan = jobs.validation_report(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("txn_id#") and len([line for line in plan.splitlines() if "Relation" in line and "txn_id#" in line]) == 1
+
+
+def test_load_checks_shuffle_a_table_once(spark, sf_small):
+    from churnlens.operators import quality
+    customers = {"customers": jobs.read_table(spark, sf_small, "customers")}
+    counts = quality.violation_counts(customers, {"customers": schemas.BASE_TABLES["customers"]})
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_k#") == 1 and "Window" not in plan
