@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 from churnlens.plans import history, training
 from churnlens.plans.features import BankTables
 from churnlens.plans.training import LABEL, PROBA
-from churnlens.plans.views import FEATURE_VIEWS
+from churnlens.plans.views import FEATURE_VIEWS, PART_OF, rows_of_part
 from churnlens.session import cut_lineage
 from churnlens.sources.model_registry import ModelRegistry, utc_now
 
 
-def _labelled(tables: BankTables, step: int, view: str) -> DataFrame:
-    """A view's rows at the anchor ``step`` windows back, with the inactivity that followed."""
-    rows = cut_lineage(history.feature_mart_history(tables, [step], view=FEATURE_VIEWS[view]).withColumnRenamed(history.LABEL, LABEL))
-    if {r[0] for r in rows.select(LABEL).distinct().collect()} != {0, 1}:
-        raise ValueError(f"the anchor {step} windows back needs customers of both classes")
-    return rows
+def _labelled(tables: BankTables, step: int) -> dict[str, DataFrame]:
+    """Each view's rows at the anchor ``step`` windows back, with the inactivity that followed.
+
+    A view that is part of another is not built again: it takes its columns from the stored rows.
+    """
+    views = {}
+    for view in (v for v in FEATURE_VIEWS if v not in PART_OF):
+        rows = cut_lineage(history.feature_mart_history(tables, [step], view=FEATURE_VIEWS[view]).withColumnRenamed(history.LABEL, LABEL))
+        if {r[0] for r in rows.select(LABEL).distinct().collect()} != {0, 1}:
+            raise ValueError(f"the anchor {step} windows back needs customers of both classes")
+        views[view] = rows
+    return views | {view: rows_of_part(view, views[whole], tables) for view, whole in PART_OF.items()}
 
 
 def select_churn_model(tables: BankTables, registry: ModelRegistry, experiment: str) -> DataFrame:
@@ -32,8 +38,9 @@ def select_churn_model(tables: BankTables, registry: ModelRegistry, experiment:
     are recorded under ``<experiment>_candidates``.
     """
     candidates = []
+    pasts, laters = _labelled(tables, 2), _labelled(tables, 1)
     for view in FEATURE_VIEWS:
-        past, later = _labelled(tables, 2, view), _labelled(tables, 1, view)
+        past, later = pasts[view], laters[view]
         for kind, fit in training.CLASSIFIERS.items():
             start, model = utc_now(), fit(past)
             judged = cut_lineage(training.class1_probability(model, later).select("customer_id", LABEL, PROBA))
